@@ -104,7 +104,8 @@ def field_profile(hits: DataFrame) -> DataFrame:
     with the hit count as a scalar subquery.
     """
     total = hits.select(F.count("*")).scalar()
-    pairs = hits.select(F.variant_explode(F.col("hit"))).select(
+    fields = F.try_variant_get(F.col("hit"), "$", "map<string,variant>")
+    pairs = hits.select(F.explode(fields).alias("key", "value")).select(
         F.col("key").alias("field"), json.kind(F.col("value")).alias("kind")
     )
     counts = pairs.groupBy("field").agg(
