@@ -17,8 +17,12 @@ def parse(text: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object (never NULL)."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when the variant holds a JSON object (never NULL).
+
+    Casting to a one-field struct succeeds only for objects and copies a
+    single field, which is cheaper than a map or a schema of the value.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<_probe: variant>").isNotNull(), F.lit(False))
 
 
 def get(v: Column, path: str) -> Column:

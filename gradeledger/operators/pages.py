@@ -73,21 +73,21 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
 def best_landings(pages: DataFrame) -> DataFrame:
     """The earliest usable landing of each (query_idx, page); ties go to the smaller body.
 
-    Built as an aggregate, so a page landed many times is reduced on the map
-    side before the shuffle.  Columns: query_idx, page, query, url,
-    fetched_at, body, doc.
+    Built as an aggregate (``min_by`` over (fetched_at, body)), so a page
+    landed many times is reduced on the map side before the shuffle, and
+    the parsed body travels with the winner instead of being parsed again.
+    Columns: query_idx, page, query, url, fetched_at, doc.
     """
     usable = usable_landings(pages)
     first = usable.groupBy("query_idx", "page").agg(
-        F.min(F.struct("fetched_at", "body", "url", "query")).alias("w")
+        F.min_by(F.struct("doc", "url", "query", "fetched_at"), F.struct("fetched_at", "body")).alias("w")
     )
     return first.select(
         "query_idx", "page",
         F.col("w.query").alias("query"),
         F.col("w.url").alias("url"),
         F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.body").alias("body"),
-        F.parse_json(F.col("w.body")).alias("doc"),
+        F.col("w.doc").alias("doc"),
     )
 
 

@@ -19,11 +19,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row within its partiti
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, stage_path: str | None = None) -> DataFrame:
     """Adds ``name``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (ties broken) for the numbering to be
-    reproducible.
+    reproducible.  The numbered rows are fixed by writing them to
+    ``stage_path`` when given (a Parquet folder in the job's run folder),
+    else by a reliable checkpoint.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -33,7 +35,12 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    ).checkpoint(eager=True)
+    )
+    if stage_path is not None:
+        tagged.write.mode("overwrite").parquet(stage_path)
+        tagged = spark.read.parquet(stage_path)
+    else:
+        tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",

@@ -22,6 +22,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,25 +80,28 @@ def batch_of(query_idx, batch_size: int = BATCH_SIZE):
     return F.floor(query_idx / F.lit(batch_size)).cast("bigint")
 
 
-def audit_columns(rows: DataFrame, max_serial, run_time: dt.datetime, order: list[str]) -> DataFrame:
+def audit_columns(rows: DataFrame, max_serial, run_time: dt.datetime, order: list[str],
+                  stage_path: str | None = None) -> DataFrame:
     """Give rows increasing surrogate keys above ``max_serial`` in ``order`` and load times.
 
     ``max_serial`` is a column (typically a scalar subquery over the table).
     """
-    indexed = with_row_index(rows, [F.col(c) for c in order], "_rank")
+    indexed = with_row_index(rows, [F.col(c) for c in order], "_rank", stage_path=stage_path)
     ts = F.lit(run_time).cast("timestamp")
     return indexed.withColumn("serialNumber", max_serial + F.col("_rank") + 1) \
         .withColumn("created_at", ts).withColumn("updated_at", ts).drop("_rank")
 
 
 def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame,
-                   daily: bool, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+                   daily: bool, page_size: int = PAGE_SIZE,
+                   best: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The gate over keyed queries and the candidate hits of the stale ones.
 
     Candidates are the hits on kept pages of stale queries; for the daily
     update only those before the query's first hit with a stored key.
+    ``best`` may pass in already de-duplicated pages.
     """
-    best = P.best_landings(pages)
+    best = P.best_landings(pages) if best is None else best
     gate = I.gate(watchlist, best, stored)
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
     cand = I.scanned_hits(best, stale, page_size)
@@ -113,13 +117,19 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     if path_exists(spark, run.part(STAGED_MARKER)):
         return run
     stored = sales.read()
-    gate, cand = candidate_hits(watchlist, pages, stored, daily, page_size)
+    # The de-duplicated pages feed both the gate and the candidates; keep
+    # them for the two writes instead of parsing the landings twice.
+    best = P.best_landings(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    gate, cand = candidate_hits(watchlist, pages, stored, daily, page_size, best=best)
     gate = write_parquet(gate, run.gate, "overwrite")
     cand = write_parquet(cand, run.candidates, "overwrite")
+    best.unpersist()
 
     winners = I.appended(cand, stored, ORDER)
-    rows = H.conform(winners.withColumnRenamed("url", "search_url"))
-    rows = audit_columns(rows, sales.max_serial().scalar(), run_time, ORDER)
+    # Staged before numbering: the range partitioner samples its input, and
+    # sampling a staged table is cheaper than recomputing the winners.
+    rows = write_parquet(H.conform(winners.withColumnRenamed("url", "search_url")), run.part("winners"), "overwrite")
+    rows = audit_columns(rows, sales.max_serial().scalar(), run_time, ORDER, stage_path=run.part("ranked"))
     staged_cols = [f.name for f in schemas.SALES.fields] + ["query_idx", "page", "pos", "seq"]
     appends = write_parquet(rows.select(*staged_cols), run.appends, "overwrite")
 
