@@ -106,8 +106,7 @@ def test_grader_names(spark):
 def test_query_keys(spark):
     raws = ["  1986 Star\tcard ", None, "a b", "a_b", "A b", " x　y\x1c", "   "]
     df = spark.createDataFrame([(i, q) for i, q in enumerate(raws)], "i int, q string")
-    got = \
-        [r["k"] for r in df.select("i", query_key(F.col("q")).alias("k")).orderBy("i").collect()]
+    got = [r["k"] for r in df.select("i", query_key(F.col("q")).alias("k")).orderBy("i").collect()]
     assert got == ["1986_Star_card", "", "a_b", "a_b", "A_b", "x_y", ""]
 
 
