@@ -172,3 +172,170 @@ FROM (
   FROM cand c WHERE c.key IS NOT NULL AND c.key NOT IN (SELECT key FROM stored_keys)
 ) WHERE w = 1
 """
+
+# Hits of the best landing of every page (no cut-off).
+_ALL_HITS = """
+, all_hits AS (
+  SELECT b.query_idx, b.page, p.pos, json_extract(b.body, '$.hits[' || p.pos || ']') AS hit
+  FROM best b, LATERAL (SELECT unnest(range(b.n_hits::BIGINT)) AS pos) p
+),
+all_keyed AS (
+  SELECT query_idx, page, pos,
+         CASE WHEN json_type(hit, '$.itemId') IS NULL OR json_type(hit, '$.itemId') = 'NULL' THEN NULL
+              WHEN json_type(hit, '$.itemId') = 'VARCHAR' AND json_extract_string(hit, '$.itemId') = '' THEN NULL
+              WHEN json_type(hit, '$.itemId') = 'BOOLEAN' AND json_extract_string(hit, '$.itemId') = 'false' THEN NULL
+              WHEN json_type(hit, '$.itemId') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                   AND TRY_CAST(json_extract_string(hit, '$.itemId') AS DOUBLE) = 0 THEN NULL
+              ELSE json_extract_string(hit, '$.itemId') END AS item_id
+  FROM all_hits WHERE json_type(hit) = 'OBJECT'
+)
+"""
+
+PAGE_CUTOFF = SCAN_CTES + """
+, page_stop AS (
+  SELECT k.query_idx, coalesce(s.stop_page, 0) AS stop_page FROM keyed k LEFT JOIN stops s USING (query_idx)
+),
+landed AS (SELECT DISTINCT query_idx, page FROM search_pages)
+SELECT p.query_idx, CAST(p.stop_page AS INTEGER) AS stop_page,
+       CASE WHEN b.page IS NULL THEN (CASE WHEN l.page IS NULL THEN 'missing' ELSE 'failed' END)
+            WHEN b.n_hits = 0 THEN 'empty' WHEN b.n_hits < 50 THEN 'short' ELSE 'bound' END AS reason,
+       (SELECT count(*) FROM hits h WHERE h.query_idx = p.query_idx) AS hits_kept
+FROM page_stop p
+LEFT JOIN best b ON b.query_idx = p.query_idx AND b.page = p.stop_page
+LEFT JOIN landed l ON l.query_idx = p.query_idx AND l.page = p.stop_page
+"""
+
+SOURCE_TOTALS = SCAN_CTES + """
+SELECT k.query_idx, coalesce(b.total_hits, -1) AS total_hits
+FROM keyed k LEFT JOIN best b ON b.query_idx = k.query_idx AND b.page = 0
+"""
+
+FETCH_HEALTH = """
+SELECT query_idx, count(*) AS landings,
+       count(CASE WHEN ok THEN 1 END) AS usable, count(CASE WHEN NOT ok THEN 1 END) AS failed,
+       count(DISTINCT page) AS pages, max(attempts) AS max_attempts,
+       count(CASE WHEN attempts > 1 THEN 1 END) AS retried,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM (SELECT *, coalesce(status = 200 AND body IS NOT NULL AND json_valid(body)
+                         AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END, false) AS ok
+      FROM search_pages)
+GROUP BY query_idx
+"""
+
+QUERY_KEY_COLLISIONS = SCAN_CTES + """
+SELECT lower(query_key) AS query_key, count(DISTINCT raw_query) AS variants, count(*) AS rows
+FROM keys WHERE query_key <> '' GROUP BY lower(query_key) HAVING count(DISTINCT raw_query) >= 2
+"""
+
+WATCHLIST_DUPLICATES = SCAN_CTES + """
+SELECT query_idx, query_key, first_query_idx FROM (
+  SELECT query_idx, lower(query_key) AS query_key,
+         min(query_idx) OVER (PARTITION BY lower(query_key)) AS first_query_idx
+  FROM keys WHERE query_key <> '')
+WHERE query_idx > first_query_idx
+"""
+
+KNOWN_ITEMS = SCAN_CTES + _ALL_HITS + """
+SELECT a.query_idx, a.page, a.pos, coalesce(lower(a.item_id) IN (SELECT key FROM stored_keys), false) AS known
+FROM all_keyed a
+"""
+
+NEW_ITEMS = SCAN_CTES + _ALL_HITS + """
+SELECT query_idx, page, pos, item_id FROM all_keyed
+WHERE item_id IS NOT NULL AND lower(item_id) NOT IN (SELECT key FROM stored_keys)
+"""
+
+TAKE_UNTIL_KNOWN = SCAN_CTES + """
+, all_stop AS (
+  SELECT h.query_idx, min(h.seq) AS stop_seq FROM keyed_hits h
+  WHERE lower(h.item_id) IN (SELECT key FROM stored_keys) GROUP BY 1
+)
+SELECT h.query_idx, h.page, h.pos, h.seq, h.item_id
+FROM keyed_hits h LEFT JOIN all_stop s USING (query_idx)
+WHERE s.stop_seq IS NULL OR h.seq < s.stop_seq
+"""
+
+CROSS_QUERY_ITEMS = SCAN_CTES + """
+, multi AS (
+  SELECT lower(item_id) AS item_key, count(DISTINCT query_idx) AS queries, min(query_idx) AS first_query_idx
+  FROM keyed_hits WHERE item_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT query_idx) >= 2
+)
+SELECT m.item_key, m.queries, m.first_query_idx, s.search_query AS stored_under
+FROM multi m LEFT JOIN stored_sales s ON lower(s.itemId) = m.item_key
+"""
+
+GATE_BLIND_SPOTS = SCAN_CTES + """
+SELECT g.query_idx, g.stored_count, g.total_hits, count(DISTINCT lower(h.item_id)) AS unseen
+FROM gate g JOIN keyed_hits h USING (query_idx)
+WHERE NOT g.stale AND h.item_id IS NOT NULL AND lower(h.item_id) NOT IN (SELECT key FROM stored_keys)
+GROUP BY g.query_idx, g.stored_count, g.total_hits
+"""
+
+QUERY_FRESHNESS = SCAN_CTES + """
+SELECT k.query_idx, count(s.itemId) AS stored_count, max(s.date) AS newest, min(s.date) AS oldest
+FROM keyed k LEFT JOIN stored_sales s ON lower(s.search_query) = lower(k.query_key)
+GROUP BY k.query_idx
+"""
+
+NEWEST_FIRST_PAGES = """
+SELECT search_query, itemId, CAST(r // 50 AS INTEGER) AS page, CAST(r % 50 AS INTEGER) AS pos FROM (
+  SELECT search_query, itemId,
+         row_number() OVER (PARTITION BY search_query ORDER BY date DESC NULLS LAST, itemId) - 1 AS r
+  FROM stored_sales)
+"""
+
+POPULATION_TARGETS = """
+SELECT DISTINCT universalGemRateId AS gemrate_id, search_query FROM stored_sales
+WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
+"""
+
+POPULATION_PENDING = """
+SELECT DISTINCT universalGemRateId AS gemrate_id FROM stored_sales
+WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
+  AND lower(universalGemRateId) NOT IN (SELECT lower(gemrate_id) FROM population)
+"""
+
+TOP_CARDS_BY_SALES = """
+SELECT universalGemRateId AS gemrate_id, count(*) AS sales, sum(price) AS total_value FROM stored_sales
+WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
+GROUP BY 1 ORDER BY sales DESC, gemrate_id LIMIT 20
+"""
+
+CARD_GRADE_DAILY_PRICES = """
+SELECT universalGemRateId AS gemrate_id, upper(trim(gradingCompany)) AS company, condition_numeric AS grade,
+       date_normal AS day, count(*) AS sales, count(price) AS priced, min(price) AS min_price,
+       max(price) AS max_price, avg(CAST(price AS DOUBLE)) AS avg_price
+FROM stored_sales
+WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
+  AND condition_numeric IS NOT NULL AND date_normal IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+TOTAL_RECORDS = """
+SELECT 'sales' AS store, count(*) AS records FROM stored_sales
+UNION ALL SELECT 'population', count(*) FROM population
+"""
+
+SALES_WITH_POPULATION = """
+WITH pop AS (
+  SELECT lower(gemrate_id) AS card, grading_company, grade_value, sum(grade_count) AS n
+  FROM population GROUP BY 1, 2, 3
+),
+sales AS (
+  SELECT itemId, lower(universalGemRateId) AS card, condition_numeric AS grade,
+         CASE lower(trim(gradingCompany)) WHEN 'psa' THEN 'PSA' WHEN 'beckett' THEN 'BGS' WHEN 'bgs' THEN 'BGS'
+              WHEN 'sgc' THEN 'SGC' ELSE upper(trim(gradingCompany)) END AS company
+  FROM stored_sales
+)
+SELECT s.itemId, CASE WHEN s.card IS NULL OR s.card = '' OR s.company = '' THEN NULL ELSE p.n END AS population_at_grade
+FROM sales s LEFT JOIN pop p ON p.card = s.card AND p.grading_company = s.company AND p.grade_value = s.grade
+"""
+
+DAILY_APPENDS_WITH_ROUND = SCAN_CTES + """
+SELECT item_id AS itemId, query_idx, page, pos,
+       CAST(floor(log2(page + 1)) AS INTEGER) AS round
+FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.key ORDER BY c.query_idx, c.seq) AS w
+  FROM daily_cand c WHERE c.key IS NOT NULL AND c.key NOT IN (SELECT key FROM stored_keys)
+) WHERE w = 1
+"""

@@ -30,3 +30,50 @@ def test_matches_reference_sql(spark, scale, name, job, sql):
     want = duck_rows(sql, data_dir)
     assert len(got) == len(want)
     assert got == want
+
+
+from gradeledger.plans import landing_jobs as L
+from gradeledger.plans import population_jobs as PJ
+from gradeledger.plans import store_jobs as SJ
+
+MORE = [
+    ("page_cutoff", L.page_cutoff, R.PAGE_CUTOFF),
+    ("source_totals", L.source_totals, R.SOURCE_TOTALS),
+    ("fetch_health", L.fetch_health, R.FETCH_HEALTH),
+    ("query_key_collisions", L.query_key_collisions, R.QUERY_KEY_COLLISIONS),
+    ("watchlist_duplicates", L.watchlist_duplicates, R.WATCHLIST_DUPLICATES),
+    ("query_keys", L.query_keys, R.QUERY_KEYS),
+    ("known_items", S.known_items, R.KNOWN_ITEMS),
+    ("new_items", S.new_items, R.NEW_ITEMS),
+    ("take_until_known", S.take_until_known, R.TAKE_UNTIL_KNOWN),
+    ("cross_query_items", S.cross_query_items, R.CROSS_QUERY_ITEMS),
+    ("gate_blind_spots", S.gate_blind_spots, R.GATE_BLIND_SPOTS),
+    ("query_freshness", S.query_freshness, R.QUERY_FRESHNESS),
+    ("newest_first_pages", S.newest_first_pages, R.NEWEST_FIRST_PAGES),
+    ("population_targets", PJ.population_targets, R.POPULATION_TARGETS),
+    ("population_pending", PJ.population_pending, R.POPULATION_PENDING),
+    ("top_cards_by_sales", SJ.top_cards_by_sales, R.TOP_CARDS_BY_SALES),
+    ("card_grade_daily_prices", SJ.card_grade_daily_prices, R.CARD_GRADE_DAILY_PRICES),
+    ("total_records", SJ.total_records, R.TOTAL_RECORDS),
+    ("sales_with_population", PJ.sales_with_population, R.SALES_WITH_POPULATION),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_reference_sql(spark, scale, name, job, sql):
+    data_dir = scale_dir(scale)
+    got = spark_rows(job(spark, data_dir))
+    want = duck_rows(sql, data_dir)
+    assert len(got) == len(want)
+    assert got == want
+
+
+from gradeledger.plans import rounds as RD
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rounds_and_resume_equal_single_runs(spark, scale):
+    data_dir = scale_dir(scale)
+    assert spark_rows(RD.daily_update_rounds(spark, data_dir)) == duck_rows(R.DAILY_APPENDS_WITH_ROUND, data_dir)
+    assert spark_rows(S.backfill_resume(spark, data_dir)) == duck_rows(R.BACKFILL_APPENDS, data_dir)
