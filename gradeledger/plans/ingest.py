@@ -110,6 +110,13 @@ def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame,
     return gate, cand
 
 
+def per_query_outcomes(gate: DataFrame, cand: DataFrame, winners: DataFrame) -> DataFrame:
+    """fetched, inserted, duplicates and errors for every stale query (0 when it had no hits)."""
+    counts = I.outcome_counts(cand, winners, ["query_idx"])
+    per_query = gate.where("stale").select("query_idx", "query_key", "tier").join(counts, "query_idx", "left")
+    return per_query.fillna(0, ["fetched", "inserted", "duplicates", "errors"])
+
+
 def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: SalesTable,
           run: IngestRun, run_time: dt.datetime, daily: bool = False,
           page_size: int = PAGE_SIZE) -> IngestRun:
@@ -133,10 +140,7 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     staged_cols = [f.name for f in schemas.SALES.fields] + ["query_idx", "page", "pos", "seq"]
     appends = write_parquet(rows.select(*staged_cols), run.appends, "overwrite")
 
-    counts = I.outcome_counts(cand, appends, ["query_idx"])
-    per_query = gate.where("stale").select("query_idx", "query_key", "tier").join(counts, "query_idx", "left")
-    per_query = per_query.fillna(0, ["fetched", "inserted", "duplicates", "errors"])
-    write_parquet(per_query, run.outcomes, "overwrite")
+    write_parquet(per_query_outcomes(gate, cand, appends), run.outcomes, "overwrite")
 
     rejects = H.key_quarantine(cand).select("query_idx", "page", "pos", "seq", "reason", F.to_json("hit").alias("hit"))
     write_parquet(rejects, run.quarantine, "overwrite")
@@ -172,16 +176,16 @@ def commit(spark: SparkSession, sales: SalesTable, run: IngestRun,
     batches.write.mode("append").parquet(run.commits)
 
 
-def run_summary(spark: SparkSession, run: IngestRun, batch_size: int = BATCH_SIZE) -> DataFrame:
+def summarize(gate: DataFrame, outcomes: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Roll per-query outcomes up to batches of watchlist rows and the whole run.
 
     A query is ``up_to_date`` when the gate closed, ``updated`` when it
     inserted rows, ``no_new`` when it was stale but added nothing.  One row
     per batch plus a run row (batch NULL) with the run status: 'updated',
-    'all up to date' or 'completed'.
+    'all up to date' or 'completed'.  A ``rollup`` computes both levels in
+    one aggregate.
     """
-    gate = spark.read.parquet(run.gate)
-    outcomes = spark.read.parquet(run.outcomes).select("query_idx", "fetched", "inserted", "duplicates", "errors")
+    outcomes = outcomes.select("query_idx", "fetched", "inserted", "duplicates", "errors")
     q = gate.join(outcomes, "query_idx", "left").fillna(0, ["fetched", "inserted", "duplicates", "errors"])
     status = F.when(~F.col("stale"), "up_to_date").when(F.col("inserted") > 0, "updated").otherwise("no_new")
     q = q.withColumn("q_status", status).withColumn("batch", batch_of(F.col("query_idx"), batch_size))
@@ -208,6 +212,11 @@ def run_summary(spark: SparkSession, run: IngestRun, batch_size: int = BATCH_SIZ
     )
 
 
+def run_summary(spark: SparkSession, run: IngestRun, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The batch and run summary of a staged run."""
+    return summarize(spark.read.parquet(run.gate), spark.read.parquet(run.outcomes), batch_size)
+
+
 def ingest(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: SalesTable,
            run_dir: str, run_time: dt.datetime, daily: bool = False,
            page_size: int = PAGE_SIZE, stop_before: int | None = None) -> IngestRun:

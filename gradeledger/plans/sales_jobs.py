@@ -89,16 +89,27 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         "itemId", "query_idx", "page", "pos", "search_query", "tier")
 
 
+def _backfill_outcomes(spark: SparkSession, data_dir: str):
+    watchlist, pages, stored = _inputs(spark, data_dir)
+    gate, cand = ingest.candidate_hits(watchlist, pages, stored, daily=False)
+    winners = I.appended(cand, stored, ingest.ORDER)
+    return gate, ingest.per_query_outcomes(gate, cand, winners)
+
+
 def insert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stale query, backfill hits counted as inserted, duplicate or error."""
-    run = _run_ingest(spark, data_dir, daily=False, label="outcomes")
-    return spark.read.parquet(run.outcomes).select("query_idx", "fetched", "inserted", "duplicates", "errors")
+    """Per stale query, backfill hits counted as inserted, duplicate or error (nothing is written)."""
+    _, outcomes = _backfill_outcomes(spark, data_dir)
+    return outcomes.select("query_idx", "fetched", "inserted", "duplicates", "errors")
 
 
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill outcomes rolled up to batches of 50 watchlist rows and the run, with a status."""
-    run = _run_ingest(spark, data_dir, daily=False, label="summary")
-    return spark.read.parquet(run.summary)
+    """Backfill outcomes rolled up to batches of 50 watchlist rows and the run, with a status.
+
+    The same summary a backfill run writes beside its appends, computed
+    without writing.
+    """
+    gate, outcomes = _backfill_outcomes(spark, data_dir)
+    return ingest.summarize(gate, outcomes)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:

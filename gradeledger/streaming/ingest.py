@@ -6,7 +6,8 @@ arrival order ``(fetched_at, query_idx, page, pos)``, drops keys already in
 the sales table and appends the rest.  The only state is the sales table's
 key set, so no watermark is needed (a watermark would let old repeats in).
 
-Exactly-once appends: per micro-batch the winners are first written to an
+Exactly-once appends: per micro-batch the batch's hits are staged once
+(they feed both the winners and the per-tier counts), the winners are written to an
 ``appends/epoch=N`` log (reused when a replayed batch finds it complete),
 then appended to the sales table after an anti-join against its keys, then
 the epoch is marked committed.  A batch replayed after a crash at any point
@@ -57,10 +58,15 @@ class IngestBatch:
             landings = P.usable_landings(batch)
             hits = P.with_item_key(P.explode_hits(landings, ["fetched_at", "query_idx", "page", "url"]))
             hits = hits.join(self.queries, "query_idx", "left").fillna("", ["query_key", "tier"])
+            hits_path = os.path.join(self.run_dir, "hits", f"epoch={epoch_id}")
+            hits.select("query_idx", "tier", "key", *[c for c in hits.columns if c not in ("query_idx", "tier", "key")]) \
+                .write.mode("overwrite").parquet(hits_path)
+            hits = spark.read.parquet(hits_path)
             winners = I.appended(hits, stored, ARRIVAL)
             rows = H.conform(winners.withColumnRenamed("url", "search_url"))
             max_serial = stored.agg(F.coalesce(F.max("serialNumber"), F.lit(0))).scalar()
-            rows = audit_columns(rows, max_serial, self.run_time, ARRIVAL)
+            ranked = os.path.join(self.run_dir, "ranked", f"epoch={epoch_id}")
+            rows = audit_columns(rows, max_serial, self.run_time, ARRIVAL, stage_path=ranked)
             rows.write.mode("overwrite").parquet(log)
             staged = spark.read.parquet(log)
             counts = I.outcome_counts(hits, staged.select("query_idx", "tier"), ["tier"])
