@@ -81,3 +81,130 @@ def test_consistency_and_mismatch(spark, scale):
             want_c.append((rid, e, ref.company(el.get("grader")), counted, reported, match))
     assert spark_rows(PJ.population_consistency(spark, data_dir)) == rows_of(want_c)
     assert spark_rows(PJ.population_id_mismatch(spark, data_dir)) == rows_of(want_m)
+
+
+def _docs_and_rows(data_dir):
+    docs = ref.earliest(ref.load_docs(os.path.join(data_dir, "population_docs.parquet")))
+    rows = [r for rid, d in docs.items() for r in ref.grade_rows(rid, ref.parse_object(d["body"]))]
+    return docs, rows
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_replace_and_diff(spark, scale):
+    data_dir = scale_dir(scale)
+    _, rows = _docs_and_rows(data_dir)
+    kept, _ = ref.keep_first(rows)
+    want = rows_of((r["gemrate_id"], r["grading_company"], r["grade_type"], r["grade_value"], r["grade_count"])
+                   for r in kept)
+    assert spark_rows(PJ.population_replace(spark, data_dir)) == want
+
+    def key(g, c, t, v):
+        return (g.lower() if g is not None else None, c, t, v)
+
+    new, old = {}, {}
+    for r in rows:
+        k = key(r["gemrate_id"], r["grading_company"], r["grade_type"], r["grade_value"])
+        new[k] = new.get(k, 0) + r["grade_count"]
+    pop = pq.read_table(os.path.join(data_dir, "population.parquet")).to_pylist()
+    for p in pop:
+        k = key(p["gemrate_id"], p["grading_company"], p["grade_type"], p["grade_value"])
+        old[k] = old.get(k, 0) + p["grade_count"]
+    both = {k[0] for k in new} & {k[0] for k in old}
+    want = []
+    for k in set(new) | set(old):
+        if k[0] not in both:
+            continue
+        o, n = old.get(k), new.get(k)
+        change = "added" if o is None else "removed" if n is None else "changed" if o != n else "same"
+        want.append((*k, o, n, change))
+    assert spark_rows(PJ.population_diff(spark, data_dir)) == rows_of(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_resume_adds_only_missing_cards(spark, scale):
+    data_dir = scale_dir(scale)
+    sales = pq.read_table(os.path.join(data_dir, "stored_sales.parquet"),
+                          columns=["universalGemRateId", "search_query"]).to_pylist()
+    targets = {}
+    for s in sales:
+        card = s["universalGemRateId"]
+        if _valid(card):
+            targets[card] = min(s["search_query"], targets.get(card, s["search_query"]))
+    pop = pq.read_table(os.path.join(data_dir, "population.parquet")).to_pylist()
+    done = {p["gemrate_id"].lower() for p in pop}
+    old_keys = {(p["gemrate_id"].lower(), p["grading_company"], p["grade_type"], p["grade_value"])
+                for p in pop if p["grade_value"] is not None}
+    docs = ref.earliest(ref.load_docs(os.path.join(data_dir, "population_docs.parquet")))
+    rows = []
+    for card in sorted(targets):
+        if card.lower() in done or card not in docs:
+            continue
+        rows += [dict(r, search_query=targets[card]) for r in ref.grade_rows(card, ref.parse_object(docs[card]["body"]))]
+    kept, _ = ref.keep_first(rows)
+    kept = [r for r in kept if r["grade_value"] is None or
+            ((r["gemrate_id"] or "").lower(), r["grading_company"], r["grade_type"], r["grade_value"]) not in old_keys]
+    want = rows_of((r["gemrate_id"], r["grading_company"], r["grade_type"], r["grade_value"], r["grade_count"],
+                    r["search_query"]) for r in kept)
+    assert spark_rows(PJ.population_resume(spark, data_dir)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_grade_classes_and_grader_names(spark, scale):
+    data_dir = scale_dir(scale)
+    classes, names = set(), set()
+    for d in ref.load_docs(os.path.join(data_dir, "population_docs.parquet")):
+        if d["status"] != 200:
+            continue
+        doc = ref.parse_object(d["body"])
+        if doc is None or not isinstance(doc.get("population_data"), list):
+            continue
+        for el in doc["population_data"]:
+            if not isinstance(el, dict):
+                continue
+            raw = el.get("grader") if isinstance(el.get("grader"), str) else None
+            comp = ref.company(raw)
+            names.add((raw, comp))
+            for k in (el.get("grades") or {}) if isinstance(el.get("grades"), dict) else {}:
+                classes.add((comp, k, *ref.classify(k, comp)))
+    assert spark_rows(PJ.grade_classes(spark, data_dir)) == rows_of(classes)
+    assert spark_rows(PJ.grader_names(spark, data_dir)) == rows_of(names)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approximate_reports_within_bounds(spark, scale):
+    from gradeledger.plans import landing_jobs as L
+    from gradeledger.plans import store_jobs as SJ
+
+    data_dir = scale_dir(scale)
+    sales = pq.read_table(os.path.join(data_dir, "stored_sales.parquet"),
+                          columns=["universalGemRateId", "price"]).to_pylist()
+    groups = {}
+    for s in sales:
+        if _valid(s["universalGemRateId"]) and s["price"] is not None:
+            groups.setdefault(s["universalGemRateId"], []).append(s["price"])
+    got = {r["gemrate_id"]: r for r in SJ.approx_price_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for card, prices in groups.items():
+        prices.sort()
+        n = len(prices)
+        assert got[card]["priced"] == n
+        tol = max(1, n // 100)
+        for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            exact = -(-int(q * n * 1000) // 1000)
+            ranks = [i + 1 for i, p in enumerate(prices) if p == got[card][col]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= tol
+    est = {r["query_idx"]: r["est_items"] for r in L.approx_distinct_items(spark, data_dir).collect()}
+    exact = {}
+    for r in pq.read_table(os.path.join(data_dir, "search_pages.parquet")).to_pylist():
+        exact.setdefault(r["query_idx"], set())
+        doc = ref.parse_object(r["body"]) if r["status"] == 200 else None
+        if doc is None or not isinstance(doc.get("hits"), list):
+            continue
+        for h in doc["hits"]:
+            v = h.get("itemId") if isinstance(h, dict) else None
+            if isinstance(v, str) and v != "":
+                exact[r["query_idx"]].add(v.lower())
+    assert set(est) == set(exact)
+    for q, keys in exact.items():
+        n = len(keys)
+        assert abs(est[q] - n) <= (2 if n < 40 else 0.05 * n)
