@@ -128,11 +128,15 @@ def keyless_reason(item_id: Column) -> Column:
 
 
 def with_fields(df, source: str, names: list[str], prefix: str = "_f_"):
-    """Extract each named key of the variant column ``source`` once, with its kind.
+    """Extract the named keys of the variant column ``source`` once, with their kinds.
 
-    Adds ``{prefix}{name}`` (the sub-value) and ``{prefix}{name}_kind``.
-    Later expressions refer to these columns instead of re-reading the
-    variant, which keeps the generated code small.
+    Adds ``{prefix}{name}`` (the sub-value: SQL NULL when absent, a variant
+    null for JSON null) and ``{prefix}{name}_kind``.  All keys come from one
+    cast of the object to a struct of variants, which walks the object once
+    instead of once per key; later expressions refer to these columns.
     """
-    values = df.select("*", *[get(F.col(source), f"$.{n}").alias(f"{prefix}{n}") for n in names])
+    struct_type = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    holder = f"{prefix}struct"
+    values = df.select("*", F.try_variant_get(F.col(source), "$", struct_type).alias(holder))
+    values = values.select(*df.columns, *[F.col(holder)[n].alias(f"{prefix}{n}") for n in names])
     return values.select("*", *[kind(F.col(f"{prefix}{n}")).alias(f"{prefix}{n}_kind") for n in names])
