@@ -207,11 +207,14 @@ def watchlist_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sheet_row").alias("query_idx"), "query_key", "first_query_idx")
 
 
-def processed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def processed_queries(spark: SparkSession, data_dir: str, decode_twice: bool = True) -> DataFrame:
     """Queries already run, recovered from the search URLs stored with the sales.
 
     For each distinct URL: the first ``query`` parameter whose form-decoded
-    value is non-empty, decoded once more (percent escapes only).
+    value is non-empty, decoded once more (percent escapes only).  The
+    second decoding matches how the queries were recovered historically but
+    corrupts a query containing text like ``%41``; ``decode_twice=False``
+    keeps the single, exact decoding.
     """
     configure(spark)
     urls = tables.stored_sales(spark, data_dir).select("search_url").distinct()
@@ -223,7 +226,8 @@ def processed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         form_decode(F.expr("substr(param, instr(param, '=') + 1)")).alias("value"))
     firsts = named.where((F.col("name") == "query") & (F.col("value") != "")).groupBy("search_url").agg(
         F.min_by("value", "n").alias("value"))
-    return firsts.select(percent_decode(F.col("value")).alias("query")).where(F.col("query").isNotNull()).distinct()
+    value = percent_decode(F.col("value")) if decode_twice else F.col("value")
+    return firsts.select(value.alias("query")).where(F.col("query").isNotNull()).distinct()
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:

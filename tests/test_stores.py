@@ -133,3 +133,15 @@ def test_sales_schema_is_kept_by_appends(spark):
     run_dir = run_folder(spark, "schema")
     sales = sales_table_over(spark, tables.table_path(data_dir, "stored_sales"), run_dir)
     assert sales.read().schema == schemas.SALES
+
+
+def test_forced_backfill_reaches_gate_closed_queries(spark):
+    data_dir = scale_dir("sf0.01")
+    watchlist, pages, stored = (tables.watchlist(spark, data_dir), tables.search_pages(spark, data_dir),
+                                tables.stored_sales(spark, data_dir))
+    gate, gated = ingest.candidate_hits(watchlist, pages, stored, daily=False)
+    _, forced = ingest.candidate_hits(watchlist, pages, stored, daily=False, force=True)
+    closed = gate.where("NOT stale").select("query_idx")
+    assert forced.count() >= gated.count()
+    assert forced.join(closed, "query_idx", "left_semi").count() > 0
+    assert gated.join(closed, "query_idx", "left_semi").count() == 0
