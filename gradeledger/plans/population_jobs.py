@@ -55,11 +55,11 @@ def refreshed_rows(stored: DataFrame, docs: DataFrame, skip_ids: DataFrame | Non
     return rows, targets
 
 
-def to_population_table(rows: DataFrame, run_time: dt.datetime, first_id) -> DataFrame:
+def to_population_table(rows: DataFrame, run_time: dt.datetime, first_id, stage_path: str | None = None) -> DataFrame:
     """Shape grade rows as the 20-column population table with ids from ``first_id``."""
     from gradeledger.operators.sequence import with_row_index
 
-    indexed = with_row_index(rows, [F.col(c) for c in ORDER], "_n")
+    indexed = with_row_index(rows, [F.col(c) for c in ORDER], "_n", stage_path=stage_path)
     ts = F.lit(run_time).cast("timestamp")
     shaped = indexed.withColumn("id", first_id + F.col("_n")) \
         .withColumn("date_fetched", ts.cast("date")).withColumn("created_at", ts)
@@ -78,7 +78,7 @@ def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, _ = PO.keep_first_grades(rows, ORDER)
     kept = write_parquet(kept, f"{run_dir}/kept", "overwrite")
     table = ParquetTable(spark, f"{run_dir}/population", schemas.POPULATION)
-    table.overwrite(to_population_table(kept, REFRESH_RUN_TIME, F.lit(1)))
+    table.overwrite(to_population_table(kept, REFRESH_RUN_TIME, F.lit(1), f"{run_dir}/ranked"))
     summary(stored, docs).write.mode("overwrite").parquet(f"{run_dir}/summary")
     return kept.select(*OUTPUT)
 
@@ -103,7 +103,7 @@ def population_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ParquetTable(spark, f"{run_dir}/population", schemas.POPULATION,
                          base_paths=(tables.table_path(data_dir, "population"),))
     next_id = existing.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    table.append(to_population_table(fresh, REFRESH_RUN_TIME, next_id))
+    table.append(to_population_table(fresh, REFRESH_RUN_TIME, next_id, f"{run_dir}/ranked"))
     return fresh.select(*OUTPUT)
 
 
@@ -120,7 +120,7 @@ def population_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = run_folder(spark, "population-replace")
     kept = write_parquet(kept, f"{run_dir}/kept", "overwrite")
     ParquetTable(spark, f"{run_dir}/population", schemas.POPULATION).overwrite(
-        to_population_table(kept, REFRESH_RUN_TIME, F.lit(1)))
+        to_population_table(kept, REFRESH_RUN_TIME, F.lit(1), f"{run_dir}/ranked"))
     counts = kept.agg(F.count("*").alias("inserted")).select(
         "inserted", repeats.select(F.count("*")).scalar().alias("duplicates"))
     counts.write.mode("overwrite").parquet(f"{run_dir}/counts")
