@@ -180,25 +180,39 @@ def commit(spark: SparkSession, sales: SalesTable, run: IngestRun,
     batches.write.mode("append").parquet(run.commits)
 
 
-def summarize(gate: DataFrame, outcomes: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def summarize(watchlist: DataFrame, gate: DataFrame, outcomes: DataFrame, batch_size: int = BATCH_SIZE,
+              stage_path: str | None = None) -> DataFrame:
     """Roll per-query outcomes up to batches of watchlist rows and the whole run.
 
-    A query is ``up_to_date`` when the gate closed, ``updated`` when it
-    inserted rows, ``no_new`` when it was stale but added nothing.  One row
-    per batch plus a run row (batch NULL) with the run status: 'updated',
-    'all up to date' or 'completed'.  A ``rollup`` computes both levels in
-    one aggregate.
+    Every watchlist row counts, in sheet_row order; its batch is
+    ``floor(position / batch_size)`` with a 0-based position.  A row is
+    skipped (empty key), failed (no usable page 0), up_to_date (gate
+    closed), updated (inserted rows) or no_new.  One row per batch plus a
+    total row (batch NULL); only the total row has a status: 'updated',
+    'all up to date' (no row stale) or 'completed'.  A ``rollup`` computes
+    both levels in one aggregate.
     """
+    keys = P.watch_keys(watchlist).select("query_idx", "query_key")
+    positioned = with_row_index(keys, [F.col("query_idx")], "_position", stage_path=stage_path)
     outcomes = outcomes.select("query_idx", "fetched", "inserted", "duplicates", "errors")
-    q = gate.join(outcomes, "query_idx", "left").fillna(0, ["fetched", "inserted", "duplicates", "errors"])
-    status = F.when(~F.col("stale"), "up_to_date").when(F.col("inserted") > 0, "updated").otherwise("no_new")
-    q = q.withColumn("q_status", status).withColumn("batch", batch_of(F.col("query_idx"), batch_size))
+    q = (positioned.join(gate.select("query_idx", "stale"), "query_idx", "left")
+         .join(outcomes, "query_idx", "left")
+         .fillna(0, ["fetched", "inserted", "duplicates", "errors"]))
+    status = (
+        F.when(F.col("query_key") == "", "skipped")
+        .when(F.col("stale").isNull(), "failed")
+        .when(~F.col("stale"), "up_to_date")
+        .when(F.col("inserted") > 0, "updated")
+        .otherwise("no_new")
+    )
+    q = q.withColumn("q_status", status).withColumn("batch", F.floor(F.col("_position") / batch_size).cast("bigint"))
     rolled = q.rollup("batch").agg(
         F.grouping("batch").alias("is_run"),
         F.count("*").alias("queries"),
+        F.count_if(F.col("q_status") == "failed").alias("failed"),
         F.count_if(F.col("q_status") == "up_to_date").alias("up_to_date"),
         F.count_if(F.col("q_status") == "updated").alias("updated"),
-        F.count_if(F.col("q_status") == "no_new").alias("no_new"),
+        F.count_if(F.col("q_status").isin("updated", "no_new")).alias("stale"),
         F.sum("fetched").alias("fetched"),
         F.sum("inserted").alias("inserted"),
         F.sum("duplicates").alias("duplicates"),
@@ -206,19 +220,21 @@ def summarize(gate: DataFrame, outcomes: DataFrame, batch_size: int = BATCH_SIZE
     )
     final = (
         F.when(F.col("inserted") > 0, "updated")
-        .when(F.col("up_to_date") == F.col("queries"), "all up to date")
+        .when(F.col("stale") == 0, "all up to date")
         .otherwise("completed")
     )
     return rolled.select(
         F.when(F.col("is_run") == 0, F.col("batch")).alias("batch"),
-        "queries", "up_to_date", "updated", "no_new", "fetched", "inserted", "duplicates", "errors",
-        final.alias("status"),
+        "queries", "failed", "up_to_date", "updated",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["fetched", "inserted", "duplicates", "errors"]],
+        F.when(F.col("is_run") == 1, final).alias("status"),
     )
 
 
-def run_summary(spark: SparkSession, run: IngestRun, batch_size: int = BATCH_SIZE) -> DataFrame:
+def run_summary(spark: SparkSession, watchlist: DataFrame, run: IngestRun, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The batch and run summary of a staged run."""
-    return summarize(spark.read.parquet(run.gate), spark.read.parquet(run.outcomes), batch_size)
+    return summarize(watchlist, spark.read.parquet(run.gate), spark.read.parquet(run.outcomes), batch_size,
+                     stage_path=run.part("positions"))
 
 
 def ingest(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: SalesTable,
@@ -231,7 +247,7 @@ def ingest(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: S
     """
     run = stage(spark, watchlist, pages, sales, IngestRun(run_dir), run_time, daily, page_size, force)
     commit(spark, sales, run, stop_before)
-    run_summary(spark, run).write.mode("overwrite").parquet(run.summary)
+    run_summary(spark, watchlist, run).write.mode("overwrite").parquet(run.summary)
     return run
 
 

@@ -198,13 +198,13 @@ def query_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist rows repeating an earlier row's query once case and spacing are ignored.
 
-    Columns: query_idx, query_key (lower-cased), first_query_idx (the
-    earliest row with that key).
+    Columns: query_idx, first_query_idx (the earliest row with that key),
+    query_key (lower-cased).
     """
     keys = _folded_keys(spark, data_dir)
     first = keys.groupBy("query_key").agg(F.min("sheet_row").alias("first_query_idx"))
     return keys.join(first, "query_key").where(F.col("sheet_row") > F.col("first_query_idx")).select(
-        F.col("sheet_row").alias("query_idx"), "query_key", "first_query_idx")
+        F.col("sheet_row").alias("query_idx"), "first_query_idx", "query_key")
 
 
 def processed_queries(spark: SparkSession, data_dir: str, decode_twice: bool = True) -> DataFrame:

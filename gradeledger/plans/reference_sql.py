@@ -228,7 +228,7 @@ FROM keys WHERE query_key <> '' GROUP BY lower(query_key) HAVING count(DISTINCT
 """
 
 WATCHLIST_DUPLICATES = SCAN_CTES + """
-SELECT query_idx, query_key, first_query_idx FROM (
+SELECT query_idx, first_query_idx, query_key FROM (
   SELECT query_idx, lower(query_key) AS query_key,
          min(query_idx) OVER (PARTITION BY lower(query_key)) AS first_query_idx
   FROM keys WHERE query_key <> '')
@@ -250,7 +250,7 @@ TAKE_UNTIL_KNOWN = SCAN_CTES + """
   SELECT h.query_idx, min(h.seq) AS stop_seq FROM keyed_hits h
   WHERE lower(h.item_id) IN (SELECT key FROM stored_keys) GROUP BY 1
 )
-SELECT h.query_idx, h.page, h.pos, h.seq, h.item_id
+SELECT h.query_idx, h.page, h.pos, h.item_id
 FROM keyed_hits h LEFT JOIN all_stop s USING (query_idx)
 WHERE s.stop_seq IS NULL OR h.seq < s.stop_seq
 """
@@ -296,9 +296,11 @@ WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(univ
 """
 
 TOP_CARDS_BY_SALES = """
-SELECT universalGemRateId AS gemrate_id, count(*) AS sales, sum(price) AS total_value FROM stored_sales
-WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
-GROUP BY 1 ORDER BY sales DESC, gemrate_id LIMIT 20
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, gemrate_id) AS INTEGER) AS rank, gemrate_id, sales, total_price
+FROM (
+  SELECT universalGemRateId AS gemrate_id, count(*) AS sales, sum(price) AS total_price FROM stored_sales
+  WHERE universalGemRateId IS NOT NULL AND universalGemRateId <> '' AND lower(universalGemRateId) <> 'null'
+  GROUP BY 1 ORDER BY sales DESC, gemrate_id LIMIT 20)
 """
 
 CARD_GRADE_DAILY_PRICES = """
@@ -312,8 +314,7 @@ GROUP BY 1, 2, 3, 4
 """
 
 TOTAL_RECORDS = """
-SELECT 'sales' AS store, count(*) AS records FROM stored_sales
-UNION ALL SELECT 'population', count(*) FROM population
+SELECT (SELECT count(*) FROM stored_sales) AS sales_rows, (SELECT count(*) FROM population) AS population_rows
 """
 
 SALES_WITH_POPULATION = """
@@ -339,3 +340,32 @@ FROM (
   FROM daily_cand c WHERE c.key IS NOT NULL AND c.key NOT IN (SELECT key FROM stored_keys)
 ) WHERE w = 1
 """
+
+SYNC_SUMMARY = BACKFILL_OUTCOMES_PER_QUERY.replace("""SELECT g.query_idx,
+       count(c.outcome) AS fetched,""", """, per_query AS (SELECT g.query_idx,
+       count(c.outcome) AS fetched,""").replace("""WHERE g.stale GROUP BY g.query_idx
+""", """WHERE g.stale GROUP BY g.query_idx),
+rows_ AS (
+  SELECT k.query_idx, (row_number() OVER (ORDER BY k.query_idx) - 1) // 50 AS batch,
+         CASE WHEN k.query_key = '' THEN 'skipped' WHEN g.query_idx IS NULL THEN 'failed'
+              WHEN NOT g.stale THEN 'up_to_date' WHEN coalesce(p.inserted, 0) > 0 THEN 'updated'
+              ELSE 'no_new' END AS outcome,
+         coalesce(p.fetched, 0) AS fetched, coalesce(p.inserted, 0) AS inserted,
+         coalesce(p.duplicates, 0) AS duplicates, coalesce(p.errors, 0) AS errors
+  FROM keys k LEFT JOIN gate g USING (query_idx) LEFT JOIN per_query p USING (query_idx)
+),
+rolled AS (
+  SELECT batch, count(*) AS queries, count(CASE WHEN outcome = 'failed' THEN 1 END) AS failed,
+         count(CASE WHEN outcome = 'up_to_date' THEN 1 END) AS up_to_date,
+         count(CASE WHEN outcome = 'updated' THEN 1 END) AS updated,
+         count(CASE WHEN outcome IN ('updated', 'no_new') THEN 1 END) AS stale,
+         sum(fetched) AS fetched, sum(inserted) AS inserted, sum(duplicates) AS duplicates, sum(errors) AS errors,
+         grouping(batch) AS is_total
+  FROM rows_ GROUP BY ROLLUP (batch)
+)
+SELECT CASE WHEN is_total = 0 THEN batch END AS batch, queries, failed, up_to_date, updated,
+       fetched, inserted, duplicates, errors,
+       CASE WHEN is_total = 1 THEN (CASE WHEN inserted > 0 THEN 'updated' WHEN stale = 0 THEN 'all up to date'
+                                          ELSE 'completed' END) END AS status
+FROM rolled
+""")

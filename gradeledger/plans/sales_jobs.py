@@ -93,12 +93,12 @@ def _backfill_outcomes(spark: SparkSession, data_dir: str):
     watchlist, pages, stored = _inputs(spark, data_dir)
     gate, cand = ingest.candidate_hits(watchlist, pages, stored, daily=False)
     winners = I.appended(cand, stored, ingest.ORDER)
-    return gate, ingest.per_query_outcomes(gate, cand, winners)
+    return watchlist, gate, ingest.per_query_outcomes(gate, cand, winners)
 
 
 def insert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stale query, backfill hits counted as inserted, duplicate or error (nothing is written)."""
-    _, outcomes = _backfill_outcomes(spark, data_dir)
+    _, _, outcomes = _backfill_outcomes(spark, data_dir)
     return outcomes.select("query_idx", "fetched", "inserted", "duplicates", "errors")
 
 
@@ -108,8 +108,8 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The same summary a backfill run writes beside its appends, computed
     without writing.
     """
-    gate, outcomes = _backfill_outcomes(spark, data_dir)
-    return ingest.summarize(gate, outcomes)
+    watchlist, gate, outcomes = _backfill_outcomes(spark, data_dir)
+    return ingest.summarize(watchlist, gate, outcomes)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def take_until_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyed query, scanned hits strictly before the first hit whose key is stored."""
     _, _, stored, hits = _scan(spark, data_dir)
     head = I.take_until_known(hits, stored)
-    return head.select("query_idx", "page", "pos", "seq", "item_id")
+    return head.select("query_idx", "page", "pos", "item_id")
 
 
 def case_variant_items(spark: SparkSession, data_dir: str) -> DataFrame:

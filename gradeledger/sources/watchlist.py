@@ -19,6 +19,10 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet", columns: li
         raw = spark.read.option("header", "true").option("multiLine", "true").csv(path)
         names = [c if c and not c.startswith("_c") else f"Column_{i + 1}" for i, c in enumerate(raw.columns)]
         raw = raw.toDF(*names)
+    elif fmt == "parquet":
+        from gradeledger.schemas import WATCHLIST
+
+        raw = spark.read.schema(WATCHLIST).parquet(path)
     else:
         raw = spark.read.format(fmt).load(path)
     keep = [c for c in (columns or raw.columns) if c in raw.columns]

@@ -112,10 +112,10 @@ def appended(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def tier_counts(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Per tier, the stream's appended, duplicate and keyless hits so far."""
+    """Per tier, the stream's appended, duplicate and keyless (``errors``) hits so far."""
     path = os.path.join(run_dir, "tier_counts")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "tier string, appended bigint, duplicates bigint, keyless bigint")
+        return spark.createDataFrame([], "tier string, appended bigint, duplicates bigint, errors bigint")
     return spark.read.parquet(path).groupBy("tier").agg(
         F.sum("inserted").alias("appended"), F.sum("duplicates").alias("duplicates"),
-        F.sum("errors").alias("keyless"))
+        F.sum("errors").alias("errors"))

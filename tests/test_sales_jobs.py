@@ -56,6 +56,7 @@ MORE = [
     ("card_grade_daily_prices", SJ.card_grade_daily_prices, R.CARD_GRADE_DAILY_PRICES),
     ("total_records", SJ.total_records, R.TOTAL_RECORDS),
     ("sales_with_population", PJ.sales_with_population, R.SALES_WITH_POPULATION),
+    ("sync_summary", S.sync_summary, R.SYNC_SUMMARY),
 ]
 
 

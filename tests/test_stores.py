@@ -145,3 +145,25 @@ def test_forced_backfill_reaches_gate_closed_queries(spark):
     assert forced.count() >= gated.count()
     assert forced.join(closed, "query_idx", "left_semi").count() > 0
     assert gated.join(closed, "query_idx", "left_semi").count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stream_tier_counts(spark, scale):
+    data_dir = scale_dir(scale)
+    tiers = {w["sheet_row"]: (w["Tier"] or "") for w in pq.read_table(
+        os.path.join(data_dir, "watchlist.parquet")).to_pylist()}
+    seen = {s["itemId"].lower() for s in pq.read_table(
+        os.path.join(data_dir, "stored_sales.parquet"), columns=["itemId"]).to_pylist()}
+    counts = {}
+    for _, q, _, _, h in _arrivals(data_dir):
+        c = counts.setdefault(tiers.get(q, ""), [0, 0, 0])
+        k = _key(h)
+        if k is None:
+            c[2] += 1
+        elif k.lower() in seen:
+            c[1] += 1
+        else:
+            seen.add(k.lower())
+            c[0] += 1
+    want = rows_of((t, *c) for t, c in counts.items())
+    assert spark_rows(stream_jobs.stream_tier_counts(spark, data_dir)) == want
