@@ -369,3 +369,17 @@ SELECT CASE WHEN is_total = 0 THEN batch END AS batch, queries, failed, up_to_da
                                           ELSE 'completed' END) END AS status
 FROM rolled
 """)
+
+UPDATE_BY_TIER = SCAN_CTES + """
+, fresh AS (
+  SELECT c.*, CASE WHEN c.key IS NULL THEN NULL
+                   ELSE row_number() OVER (PARTITION BY c.key ORDER BY c.query_idx, c.seq) END AS rn,
+         c.key IN (SELECT key FROM stored_keys) AS stored
+  FROM daily_cand c
+)
+SELECT tier, count(DISTINCT query_idx) AS queries_updated, count(*) AS fetched,
+       count(CASE WHEN key IS NOT NULL AND NOT stored AND rn = 1 THEN 1 END) AS inserted,
+       count(CASE WHEN key IS NOT NULL AND (stored OR rn > 1) THEN 1 END) AS duplicates,
+       count(CASE WHEN key IS NULL THEN 1 END) AS errors
+FROM fresh GROUP BY tier
+"""

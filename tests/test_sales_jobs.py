@@ -57,6 +57,7 @@ MORE = [
     ("total_records", SJ.total_records, R.TOTAL_RECORDS),
     ("sales_with_population", PJ.sales_with_population, R.SALES_WITH_POPULATION),
     ("sync_summary", S.sync_summary, R.SYNC_SUMMARY),
+    ("update_by_tier", S.update_by_tier, R.UPDATE_BY_TIER),
 ]
 
 
