@@ -4,8 +4,9 @@
 task.  Instead the rows are range-partitioned and sorted on the order, each
 partition numbers its rows locally, and a prefix sum over the per-partition
 counts (one row per partition, a proven small broadcast) turns local numbers
-into global ones.  The numbered rows are checkpointed first, because range
-boundaries come from sampling and must not change between the two passes.
+into global ones.  The numbered rows are staged as Parquet first, because
+range boundaries come from sampling and must not change between the two
+passes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeledger.session import checkpoint_root
+from gradeledger.session import run_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row within its partition in the low 33 bits
 
@@ -24,11 +25,10 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
 
     ``order`` must be a total order (ties broken) for the numbering to be
     reproducible.  The numbered rows are fixed by writing them to
-    ``stage_path`` when given (a Parquet folder in the job's run folder),
-    else by a reliable checkpoint.
+    ``stage_path`` (a Parquet folder in the job's run folder; a fresh run
+    folder under the checkpoint folder when not given).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(
@@ -36,11 +36,9 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    if stage_path is not None:
-        tagged.write.mode("overwrite").parquet(stage_path)
-        tagged = spark.read.parquet(stage_path)
-    else:
-        tagged = tagged.checkpoint(eager=True)
+    stage_path = stage_path or run_folder(spark, "row-index")
+    tagged.write.mode("overwrite").parquet(stage_path)
+    tagged = spark.read.parquet(stage_path)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
