@@ -45,12 +45,15 @@ def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0)
     return call
 
 
-def fetch(requests: DataFrame, transport: Transport, partitions: int = 8, max_attempts: int = 3,
+def fetch(requests: DataFrame, transport: Transport, partitions: int | None = None, max_attempts: int = 3,
           backoff: tuple[float, ...] = (2.0, 4.0), min_interval: float = 0.0) -> DataFrame:
     """Fetch the ``url`` of every request row; other request columns are kept.
 
-    Adds status, attempts, body, error and fetched_at.
+    Adds status, attempts, body, error and fetched_at.  ``partitions`` caps
+    the number of concurrent clients (default: the cluster's parallelism);
+    with ``min_interval`` it bounds the request rate a service sees.
     """
+    partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     in_cols = requests.columns
     out_schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields] + [RESPONSE_SCHEMA])
