@@ -383,3 +383,20 @@ SELECT tier, count(DISTINCT query_idx) AS queries_updated, count(*) AS fetched,
        count(CASE WHEN key IS NULL THEN 1 END) AS errors
 FROM fresh GROUP BY tier
 """
+
+INCOMPLETE_QUERIES = SCAN_CTES + """
+, page_stop AS (
+  SELECT k.query_idx, coalesce(s.stop_page, 0) AS stop_page FROM keyed k LEFT JOIN stops s USING (query_idx)
+),
+landings AS (SELECT DISTINCT query_idx, page FROM search_pages),
+cut AS (
+  SELECT p.query_idx, p.stop_page, b.page IS NULL AS bad, l.page IS NOT NULL AS was_landed,
+         (SELECT count(*) FROM hits h WHERE h.query_idx = p.query_idx) AS hits_kept
+  FROM page_stop p
+  LEFT JOIN best b ON b.query_idx = p.query_idx AND b.page = p.stop_page
+  LEFT JOIN landings l ON l.query_idx = p.query_idx AND l.page = p.stop_page
+)
+SELECT c.query_idx, CAST(c.stop_page AS INTEGER) AS bad_page, c.was_landed AS landed, b0.total_hits, c.hits_kept
+FROM cut c JOIN best b0 ON b0.query_idx = c.query_idx AND b0.page = 0
+WHERE c.bad
+"""

@@ -58,6 +58,7 @@ MORE = [
     ("sales_with_population", PJ.sales_with_population, R.SALES_WITH_POPULATION),
     ("sync_summary", S.sync_summary, R.SYNC_SUMMARY),
     ("update_by_tier", S.update_by_tier, R.UPDATE_BY_TIER),
+    ("incomplete_queries", S.incomplete_queries, R.INCOMPLETE_QUERIES),
 ]
 
 
