@@ -400,3 +400,11 @@ SELECT c.query_idx, CAST(c.stop_page AS INTEGER) AS bad_page, c.was_landed AS la
 FROM cut c JOIN best b0 ON b0.query_idx = c.query_idx AND b0.page = 0
 WHERE c.bad
 """
+
+PAGE_QUARANTINE = """
+SELECT query_idx, page, fetched_at, status,
+       CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error' ELSE 'bad_body' END AS reason
+FROM search_pages
+WHERE status IS NULL OR status <> 200 OR body IS NULL OR NOT json_valid(body)
+   OR CASE WHEN json_valid(body) THEN json_type(body) <> 'OBJECT' ELSE true END
+"""

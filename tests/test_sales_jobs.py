@@ -59,6 +59,7 @@ MORE = [
     ("sync_summary", S.sync_summary, R.SYNC_SUMMARY),
     ("update_by_tier", S.update_by_tier, R.UPDATE_BY_TIER),
     ("incomplete_queries", S.incomplete_queries, R.INCOMPLETE_QUERIES),
+    ("page_quarantine", L.page_quarantine, R.PAGE_QUARANTINE),
 ]
 
 
