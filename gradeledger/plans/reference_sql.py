@@ -408,3 +408,22 @@ FROM search_pages
 WHERE status IS NULL OR status <> 200 OR body IS NULL OR NOT json_valid(body)
    OR CASE WHEN json_valid(body) THEN json_type(body) <> 'OBJECT' ELSE true END
 """
+
+HIT_ENRICH = SCAN_CTES + """
+, page_hits_all AS (
+  SELECT b.query_idx, b.page, p.pos, b.url, b.query, json_extract(b.body, '$.hits[' || p.pos || ']') AS hit
+  FROM best b, LATERAL (SELECT unnest(range(b.n_hits::BIGINT)) AS pos) p
+)
+SELECT e.query_idx, e.page, e.pos, e.url AS search_url, e.query AS search_query, coalesce(w.Tier, '') AS tier,
+       CASE WHEN json_type(e.hit, '$.date') = 'VARCHAR'
+            THEN split_part(json_extract_string(e.hit, '$.date'), 'T', 1) END AS date_normal
+FROM page_hits_all e LEFT JOIN watchlist w ON w.sheet_row = e.query_idx
+WHERE json_type(e.hit) = 'OBJECT'
+"""
+
+VERIFIED_FLAG = SCAN_CTES + _ALL_HITS + """
+SELECT query_idx, page, pos,
+       NOT (json_type(hit, '$.cardId') IS NULL OR json_type(hit, '$.cardId') = 'NULL'
+            OR (json_type(hit, '$.cardId') = 'VARCHAR' AND json_extract_string(hit, '$.cardId') = '')) AS verified
+FROM all_hits WHERE json_type(hit) = 'OBJECT'
+"""

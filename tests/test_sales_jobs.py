@@ -60,6 +60,8 @@ MORE = [
     ("update_by_tier", S.update_by_tier, R.UPDATE_BY_TIER),
     ("incomplete_queries", S.incomplete_queries, R.INCOMPLETE_QUERIES),
     ("page_quarantine", L.page_quarantine, R.PAGE_QUARANTINE),
+    ("hit_enrich", L.hit_enrich, R.HIT_ENRICH),
+    ("verified_flag", L.verified_flag, R.VERIFIED_FLAG),
 ]
 
 
