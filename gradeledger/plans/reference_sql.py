@@ -427,3 +427,30 @@ SELECT query_idx, page, pos,
             OR (json_type(hit, '$.cardId') = 'VARCHAR' AND json_extract_string(hit, '$.cardId') = '')) AS verified
 FROM all_hits WHERE json_type(hit) = 'OBJECT'
 """
+
+KEY_QUARANTINE = SCAN_CTES + _ALL_HITS + """
+SELECT query_idx, page, pos, reason FROM (
+  SELECT query_idx, page, pos,
+         CASE WHEN json_type(hit, '$.itemId') IS NULL THEN 'absent'
+              WHEN json_type(hit, '$.itemId') = 'NULL' THEN 'null'
+              WHEN json_type(hit, '$.itemId') = 'VARCHAR' AND json_extract_string(hit, '$.itemId') = '' THEN 'empty'
+              WHEN json_type(hit, '$.itemId') = 'BOOLEAN' AND json_extract_string(hit, '$.itemId') = 'false' THEN 'empty'
+              WHEN json_type(hit, '$.itemId') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                   AND TRY_CAST(json_extract_string(hit, '$.itemId') AS DOUBLE) = 0 THEN 'empty' END AS reason
+  FROM all_hits WHERE json_type(hit) = 'OBJECT')
+WHERE reason IS NOT NULL
+"""
+
+CASE_VARIANT_ITEMS = SCAN_CTES + """
+, landed_hits AS (
+  SELECT json_extract(u.body, '$.hits[' || p.pos || ']') AS hit
+  FROM usable u, LATERAL (SELECT unnest(range(coalesce(json_array_length(u.body, '$.hits'), 0)::BIGINT)) AS pos) p
+),
+ids AS (
+  SELECT DISTINCT json_extract_string(hit, '$.itemId') AS item_id FROM landed_hits
+  WHERE json_type(hit) = 'OBJECT' AND json_type(hit, '$.itemId') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+)
+SELECT DISTINCT i.item_id, s.itemId AS stored_item_id, s.serialNumber
+FROM ids i JOIN stored_sales s ON lower(s.itemId) = lower(i.item_id)
+WHERE s.itemId <> i.item_id AND i.item_id <> ''
+"""

@@ -62,6 +62,8 @@ MORE = [
     ("page_quarantine", L.page_quarantine, R.PAGE_QUARANTINE),
     ("hit_enrich", L.hit_enrich, R.HIT_ENRICH),
     ("verified_flag", L.verified_flag, R.VERIFIED_FLAG),
+    ("key_quarantine", S.key_quarantine, R.KEY_QUARANTINE),
+    ("case_variant_items", S.case_variant_items, R.CASE_VARIANT_ITEMS),
 ]
 
 
