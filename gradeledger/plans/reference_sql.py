@@ -454,3 +454,16 @@ SELECT DISTINCT i.item_id, s.itemId AS stored_item_id, s.serialNumber
 FROM ids i JOIN stored_sales s ON lower(s.itemId) = lower(i.item_id)
 WHERE s.itemId <> i.item_id AND i.item_id <> ''
 """
+
+PAGE_HITS = SCAN_CTES + """
+, landed_hits AS (
+  SELECT u.query_idx, u.page, u.fetched_at, p.pos,
+         coalesce(TRY_CAST(json_extract_string(u.body, '$.totalHits') AS BIGINT), 0) AS total_hits,
+         json_extract(u.body, '$.hits[' || p.pos || ']') AS hit
+  FROM usable u, LATERAL (SELECT unnest(range(coalesce(json_array_length(u.body, '$.hits'), 0)::BIGINT)) AS pos) p
+)
+SELECT query_idx, page, fetched_at, CAST(pos AS INTEGER) AS pos, total_hits,
+       CASE WHEN json_type(hit, '$.itemId') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN json_extract_string(hit, '$.itemId') END AS item_id
+FROM landed_hits WHERE json_type(hit) = 'OBJECT'
+"""

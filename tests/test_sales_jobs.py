@@ -64,6 +64,7 @@ MORE = [
     ("verified_flag", L.verified_flag, R.VERIFIED_FLAG),
     ("key_quarantine", S.key_quarantine, R.KEY_QUARANTINE),
     ("case_variant_items", S.case_variant_items, R.CASE_VARIANT_ITEMS),
+    ("page_hits", L.page_hits, R.PAGE_HITS),
 ]
 
 
