@@ -20,6 +20,8 @@ from gradeledger.llm import chunks
 
 #: How byte-level vocabularies split texts into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Tokens that are decoded at once; bounds the memory of a task.
+GROUP_TOKENS = 1_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -140,6 +142,10 @@ class ByteBPE:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
+def _listed(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids.astype(np.int32)))
+
+
 def _tokenizer(docs: DataFrame, path: str):
     with open(path, "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
@@ -156,10 +162,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBPE(model.value)
         for batch in batches:
-            found = [bpe.encode(group) for group in chunks.groups(batch)]
-            values = np.concatenate([f[0] for f in found] or [np.empty(0)]).astype(np.int32)
-            ends = np.cumsum(np.concatenate([[0], *(f[1] for f in found)])).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+            found = [_listed(*bpe.encode(group)) for group in chunks.groups(batch)]
+            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return docs.withColumn(ids, encoded(F.coalesce(F.col(text), F.lit(""))))
 
@@ -172,8 +176,10 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBPE(model.value)
         for batch in batches:
-            counts = np.diff(batch.offsets.to_numpy())
-            values = batch.flatten().to_numpy(zero_copy_only=False)
-            yield pa.array(bpe.decode(values, counts), pa.string())
+            found = [pa.array([], pa.string())]
+            for begin, end in chunks.ranges(batch.value_lengths(), GROUP_TOKENS):
+                group = batch.slice(begin, end - begin)
+                found.append(pa.array(bpe.decode(group.flatten().to_numpy(), np.diff(group.offsets.to_numpy())), pa.string()))
+            yield pa.concat_arrays(found)
 
     return docs.withColumn(text, decoded(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

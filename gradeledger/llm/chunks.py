@@ -15,21 +15,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 2_000_000
 LONG_TEXT = 1_000_000
 
 _BORDER = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 _OTHER_SPACE = re.compile(r"[^\S \n]|▁")
 
 
+def ranges(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of neighbouring rows whose sizes add up to about ``limit``."""
+    group = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // limit
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+    yield from zip(edges[:-1].tolist(), edges[1:].tolist())
+
+
 def groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``limit`` bytes (null: empty text)."""
-    if not len(texts):
-        return
     texts = pc.fill_null(texts, "")
-    group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // limit
-    edges = np.flatnonzero(np.diff(group)) + 1
-    for begin, end in zip(np.r_[0, edges], np.r_[edges, len(texts)]):
+    for begin, end in ranges(pc.binary_length(texts), limit):
         yield texts.slice(begin, end - begin).to_pylist()
 
 
@@ -69,7 +72,7 @@ class ChunkNumbers:
     ``limit`` distinct chunks the numbering begins anew, which bounds memory.
     """
 
-    def __init__(self, lead: str, limit: int = 400_000) -> None:
+    def __init__(self, lead: str, limit: int = 200_000) -> None:
         self.lead, self.limit, self.chunks = lead, limit, [""] * (limit + 1)
 
     def number(self, texts: list[str]) -> tuple[int, list[str], np.ndarray, np.ndarray]:

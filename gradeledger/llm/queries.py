@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.llm import byte_bpe, chat, exact_search, token_counts
+from gradeledger.llm import byte_bpe, chat, exact_search, near_duplicates, token_counts
 from gradeledger.sources.tables import table_path
 
 
@@ -44,3 +44,8 @@ def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as each of its participants would have led it."""
     return chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
