@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.llm import byte_bpe, chat, exact_search, near_duplicates, token_counts
+from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, near_duplicates, quality, sanitise, token_counts
 from gradeledger.sources.tables import table_path
 
 
@@ -49,3 +49,27 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    trees = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(trees, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data and of words that give it away in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = sanitise.with_spans(docs).select("doc_id", "spans")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != sanitise.TERM)
+    return found.select("doc_id", *map(count, sanitise.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
