@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, near_duplicates, quality, sanitise, token_counts
+from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, language_model, near_duplicates, quality, sanitise, token_counts
 from gradeledger.sources.tables import table_path
 
 
@@ -73,3 +73,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != sanitise.TERM)
     return found.select("doc_id", *map(count, sanitise.PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; the model learns from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
