@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, language_model, near_duplicates, quality, sanitise, token_counts
+from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, language_model, near_duplicates, quality, repeats, sanitise, token_counts
 from gradeledger.sources.tables import table_path
 
 
@@ -81,3 +81,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = language_model.score_documents(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one has too, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
