@@ -16,7 +16,7 @@ INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def to_int(x: Column, k: Column | None = None) -> Column:
+def to_int(x: Column, k: Column | None = None, dtype: str = "int") -> Column:
     """Integer rule.
 
     JSON integers as is, JSON floats truncated toward zero, true 1 and
@@ -26,9 +26,9 @@ def to_int(x: Column, k: Column | None = None) -> Column:
     k = json.kind(x) if k is None else k
     text = strip_ws(F.try_variant_get(x, "$", "string"))
     return (
-        F.when(k == "number", F.try_variant_get(x, "$", "int"))
-        .when(k == "boolean", F.try_variant_get(x, "$", "boolean").cast("int"))
-        .when((k == "text") & text.rlike(INT_TEXT), text.try_cast("int"))
+        F.when(k == "number", F.try_variant_get(x, "$", dtype))
+        .when(k == "boolean", F.try_variant_get(x, "$", "boolean").cast("int").cast(dtype))
+        .when((k == "text") & text.rlike(INT_TEXT), text.try_cast(dtype))
     )
 
 
@@ -48,12 +48,12 @@ def to_decimal(x: Column, precision: int, scale: int, k: Column | None = None) -
     )
 
 
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # English day names accepted in front of an RFC-style date.
-_RFC = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{1,2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_RFC = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{1,2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def round_to_second(ts: Column) -> Column:
@@ -85,7 +85,7 @@ def to_timestamp(x: Column, k: Column | None = None) -> Column:
     return round_to_second(parsed)
 
 
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def day_text(x: Column, k: Column | None = None) -> Column:

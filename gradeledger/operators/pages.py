@@ -121,7 +121,7 @@ def with_item_key(hits: DataFrame) -> DataFrame:
 
 def page_stats(best: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per usable page: hit count, stated total and whether the page ends the scan."""
-    n_hits = F.coalesce(F.size(hits_array(F.col("doc"))), F.lit(0))
+    n_hits = F.coalesce(F.size(F.filter(hits_array(F.col("doc")), lambda hit: json.is_object(hit))), F.lit(0))
     total = total_hits(F.col("doc"))
     bound = F.ceil(total / F.lit(page_size))
     return best.select(
@@ -196,9 +196,9 @@ def page_cutoff(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SI
     hits = explode_hits(best, ["query_idx", "page"], page_size).groupBy("query_idx", "page").agg(
         F.count("*").alias("n")
     )
-    kept = with_landed.join(hits, "query_idx", "left").where(
-        F.col("page").isNull() | (F.col("page") <= F.col("stop_page"))
-    )
+    # Pages behind the stop count nothing, but must not take their query out of the result.
+    kept = with_landed.join(hits, "query_idx", "left").withColumn(
+        "n", F.when(F.col("page") <= F.col("stop_page"), F.col("n")))
     reason = F.when(
         F.col("stop_kind") == "gap", F.when(F.col("landed"), F.lit("failed")).otherwise(F.lit("missing"))
     ).otherwise(F.col("stop_kind"))
@@ -220,7 +220,8 @@ def page_requests(pages: DataFrame, watchlist: DataFrame, base_url: str, page_si
     best0 = best_landings(pages.where(F.col("page") == 0))
     totals = best0.select("query_idx", total_hits(F.col("doc")).alias("total_hits"))
     queries = keyed_queries(watchlist).join(totals, "query_idx")
-    last = F.greatest(F.ceil(F.col("total_hits") / F.lit(page_size)), F.lit(0)).cast("int")
+    # A total beyond any real list plans page 0 alone, instead of failing every query's plan.
+    last = F.coalesce(F.greatest(F.ceil(F.col("total_hits") / F.lit(page_size)), F.lit(0)).try_cast("int"), F.lit(0))
     planned = queries.select("query_idx", "query", F.explode(F.sequence(F.lit(0), last)).alias("page"))
     url = F.concat(
         F.lit(base_url), F.lit("&query="), percent_encode(F.col("query")),

@@ -21,11 +21,9 @@ ENTRY_FIELDS = [
     "card_gem_rate", "card_gems", "card_total_grades", "last_population_change",
 ]
 
-DOC_SCHEMA = (
-    "gemrate_id variant, description variant, population_data array<struct<"
-    + ", ".join(f"{f} variant" for f in ENTRY_FIELDS)
-    + ", grades map<string, variant>>>"
-)
+# Elements stay text at first: one that is no object must not cost the others.
+DOC_SCHEMA = "gemrate_id variant, description variant, population_data array<string>"
+ENTRY_SCHEMA = ", ".join(f"{f} variant" for f in ENTRY_FIELDS) + ", grades map<string, variant>"
 
 _INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
@@ -71,16 +69,17 @@ def entries(docs: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         json.text_or_blank(F.col("doc.gemrate_id")).alias("payload_id"),
         json.text_or_blank(F.col("doc.description")).alias("description"),
-        F.posexplode(F.col("doc.population_data")).alias("e", "entry"),
-    )
+        F.posexplode(F.col("doc.population_data")).alias("e", "_text"),
+    ).where(F.col("_text").startswith("{"))
+    exploded = exploded.withColumn("entry", F.from_json("_text", ENTRY_SCHEMA)).drop("_text")
     raw_grader = json.as_text(F.col("entry.grader"))
     return exploded.withColumn("raw_grader", raw_grader) \
         .withColumn("grading_company", grading_company(raw_grader))
 
 
-def integer_count(v: Column) -> Column:
-    """A grade count that is a JSON integer, as INT (NULL otherwise or out of range)."""
-    return F.when(F.schema_of_variant(v).rlike(_INTEGRAL), F.try_variant_get(v, "$", "int"))
+def integer_count(v: Column, dtype: str = "int") -> Column:
+    """A grade count that is a JSON integer (NULL otherwise or out of range)."""
+    return F.when(F.schema_of_variant(v).rlike(_INTEGRAL), F.try_variant_get(v, "$", dtype))
 
 
 def grade_rows(entry_rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -155,9 +154,11 @@ def keep_first_grades(rows: DataFrame, order: list[str]) -> tuple[DataFrame, Dat
     """
     keyed = rows.where(F.col("grade_value").isNotNull()).select("*", *grade_key_columns()[:1])
     key = ["_card", "grading_company", "grade_type", "grade_value"]
-    winners = keyed.groupBy(*key).agg(F.min(F.struct(*order, "grade_key")).alias("_w"))
-    marked = keyed.join(winners, key)
-    is_winner = F.struct(*[F.col(c) for c in order]) == F.struct(*[F.col(f"_w.{c}") for c in order])
+    winners = keyed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in key]).agg(F.min(F.struct(*order, "grade_key")).alias("_w"))
+    # Null-safe: a payload without a card id is a key of its own.
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in key]
+    marked = keyed.join(winners, same).drop(*[f"_of_{c}" for c in key])
+    is_winner = F.struct(*[F.col(c) for c in order]).eqNullSafe(F.struct(*[F.col(f"_w.{c}").alias(c) for c in order]))
     kept = marked.where(is_winner).drop("_w", "_card")
     repeats = marked.where(~is_winner).withColumn("winner_key", F.col("_w.grade_key")).drop("_w", "_card")
     unkeyed = rows.where(F.col("grade_value").isNull())

@@ -197,13 +197,13 @@ def population_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grader entry: do its positive integer grade counts add up to its stated total?"""
     earliest = PO.earliest_docs(_docs(spark, data_dir))
     rows = PO.entries(earliest, ["requested_id"])
-    counts = F.transform(F.map_values("entry.grades"), lambda v: PO.integer_count(v))
+    counts = F.transform(F.map_values("entry.grades"), lambda v: PO.integer_count(v, "bigint"))
     counted = F.aggregate(F.filter(counts, lambda c: c > 0), F.lit(0).cast("bigint"),
                           lambda acc, c: acc + c.cast("bigint"))
     total = F.col("entry.card_total_grades")
     from gradeledger.functions import cleaning
     reported = F.when(total.isNull(), F.lit(0).cast("bigint")).otherwise(
-        cleaning.to_int(total).cast("bigint"))
+        cleaning.to_int(total, dtype="bigint"))
     out = rows.select("requested_id", F.col("e").cast("int").alias("e"), "grading_company",
                       F.coalesce(counted, F.lit(0).cast("bigint")).alias("counted"), reported.alias("reported"))
     return out.withColumn("matches", F.col("counted") == F.col("reported"))

@@ -17,7 +17,7 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet", columns: li
     """Read the sheet, keeping ``columns`` (in that order) that exist; blanks become ''."""
     if fmt == "csv":
         raw = spark.read.option("header", "true").option("multiLine", "true").csv(path)
-        names = [c if c and not c.startswith("_c") else f"Column_{i + 1}" for i, c in enumerate(raw.columns)]
+        names = [c if c and c != f"_c{i}" else f"Column_{i + 1}" for i, c in enumerate(raw.columns)]
         raw = raw.toDF(*names)
     elif fmt == "parquet":
         from gradeledger.schemas import WATCHLIST

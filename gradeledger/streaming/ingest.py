@@ -52,13 +52,13 @@ class IngestBatch:
         if path_exists(spark, marker):
             return
         log = os.path.join(self.run_dir, "appends", f"epoch={epoch_id}")
+        hits_path = os.path.join(self.run_dir, "hits", f"epoch={epoch_id}")
         counts_path = os.path.join(self.run_dir, "tier_counts", f"epoch={epoch_id}")
         if not _complete(spark, log):
             stored = self.sales.read()
             landings = P.usable_landings(batch)
             hits = P.with_item_key(P.explode_hits(landings, ["fetched_at", "query_idx", "page", "url"]))
             hits = hits.join(self.queries, "query_idx", "left").fillna("", ["query_key", "tier"])
-            hits_path = os.path.join(self.run_dir, "hits", f"epoch={epoch_id}")
             hits.select("query_idx", "tier", "key", *[c for c in hits.columns if c not in ("query_idx", "tier", "key")]) \
                 .write.mode("overwrite").parquet(hits_path)
             hits = spark.read.parquet(hits_path)
@@ -68,10 +68,11 @@ class IngestBatch:
             ranked = os.path.join(self.run_dir, "ranked", f"epoch={epoch_id}")
             rows = audit_columns(rows, max_serial, self.run_time, ARRIVAL, stage_path=ranked)
             rows.write.mode("overwrite").parquet(log)
-            staged = spark.read.parquet(log)
-            counts = I.outcome_counts(hits, staged.select("query_idx", "tier"), ["tier"])
-            counts.write.mode("overwrite").parquet(counts_path)
         staged = spark.read.parquet(log)
+        if not _complete(spark, counts_path):
+            # On its own, since a run may have ended between the two writes.
+            counts = I.outcome_counts(spark.read.parquet(hits_path), staged.select("query_idx", "tier"), ["tier"])
+            counts.write.mode("overwrite").parquet(counts_path)
         fresh = staged.withColumn("key", F.lower("itemId")).join(self.sales.keys(), "key", "left_anti")
         self.sales.append(fresh)
         spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(marker)
