@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,21 @@ def fold_key(c: Column) -> Column:
     return F.lower(c)
 
 
+def fold_accents(c: Column) -> Column:
+    """Comparison key that ignores case and accents: decomposed, without combining marks, lower-cased.
+
+    Spark has no Unicode decomposition, so this takes a vectorised Arrow
+    function; call it on distinct texts.  Letters that do not decompose, such
+    as ø, stay themselves.
+    """
+
+    @F.arrow_udf("string")
+    def unmarked(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, form="NFD"), r"\p{M}+", "")
+
+    return F.lower(unmarked(F.lower(c)))
+
+
 # Grader names with a fixed company code; every other name is upper-cased.
 GRADER_CODES = {"psa": "PSA", "beckett": "BGS", "sgc": "SGC"}
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeledger.functions.text import fold_accents
 from gradeledger.operators import pages as P
 
 
@@ -35,16 +36,23 @@ def query_totals(best: DataFrame) -> DataFrame:
     return best.where(F.col("page") == 0).select("query_idx", P.total_hits(F.col("doc")).alias("total_hits"))
 
 
-def gate(watchlist: DataFrame, best: DataFrame, stored: DataFrame) -> DataFrame:
+def gate(watchlist: DataFrame, best: DataFrame, stored: DataFrame, ignore_accents: bool = False) -> DataFrame:
     """The count gate for every keyed query with a page 0.
 
+    Stored rows belong to a query if their key is the same, whatever its case;
+    with ``ignore_accents`` also whatever its accents.
     Columns: query_idx, query, query_key, tier, total_hits, stored_count,
     stale (stored_count < total_hits).
     """
     queries = P.keyed_queries(watchlist)
     counts = stored_counts(stored)
     with_total = queries.join(query_totals(best), "query_idx")
-    joined = with_total.join(counts, F.lower(with_total.query_key) == counts.fold, "left")
+    fold = F.lower("query_key")
+    if ignore_accents:
+        counts = counts.select(fold_accents(F.col("fold")).alias("fold"), "stored_count").groupBy("fold").agg(
+            F.sum("stored_count").alias("stored_count"))
+        fold = fold_accents(F.col("query_key"))
+    joined = with_total.withColumn("_fold", fold).join(counts, F.col("_fold") == F.col("fold"), "left")
     stored_count = F.coalesce(F.col("stored_count"), F.lit(0)).cast("bigint")
     return joined.select(
         "query_idx", "query", "query_key", "tier", "total_hits",
@@ -66,8 +74,11 @@ def scanned_hits(best: DataFrame, queries: DataFrame, page_size: int) -> DataFra
 
 def flag_known(hits: DataFrame, stored: DataFrame) -> DataFrame:
     """Adds ``known``: the hit is keyed and its key is a stored item id."""
-    keys = distinct_stored_keys(stored).withColumn("known", F.lit(True))
-    return hits.join(keys, "key", "left").withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+    keys = distinct_stored_keys(stored).select(F.col("key").alias("_stored"), F.lit(True).alias("known"))
+    # Hits without a key can't match; a text of their own each keeps them out of one partition.
+    wanted = F.coalesce(F.col("key"), F.concat_ws(" ", F.lit("\0"), "query_idx", "seq"))
+    return hits.join(keys, wanted == F.col("_stored"), "left").drop("_stored").withColumn(
+        "known", F.coalesce(F.col("known"), F.lit(False)))
 
 
 def new_hits(hits: DataFrame, stored: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def audit_columns(rows: DataFrame, max_serial, run_time: dt.datetime, order: lis
 
 def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame,
                    daily: bool, page_size: int = PAGE_SIZE,
-                   best: DataFrame | None = None, force: bool = False) -> tuple[DataFrame, DataFrame]:
+                   best: DataFrame | None = None, force: bool = False,
+                   ignore_accents: bool = False) -> tuple[DataFrame, DataFrame]:
     """The gate over keyed queries and the candidate hits of the stale ones.
 
     Candidates are the hits on kept pages of stale queries; for the daily
@@ -102,9 +103,10 @@ def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame,
     ``best`` may pass in already de-duplicated pages.  ``force`` treats
     every query with a page 0 as stale: the count gate compares counts only,
     so overlapping searches or equal counts can hide unseen sales.
+    ``ignore_accents`` lets stored keys match whatever their accents.
     """
     best = P.best_landings(pages) if best is None else best
-    gate = I.gate(watchlist, best, stored)
+    gate = I.gate(watchlist, best, stored, ignore_accents)
     if force:
         gate = gate.withColumn("stale", F.lit(True))
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
@@ -123,7 +125,7 @@ def per_query_outcomes(gate: DataFrame, cand: DataFrame, winners: DataFrame) ->
 
 def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: SalesTable,
           run: IngestRun, run_time: dt.datetime, daily: bool = False,
-          page_size: int = PAGE_SIZE, force: bool = False) -> IngestRun:
+          page_size: int = PAGE_SIZE, force: bool = False, ignore_accents: bool = False) -> IngestRun:
     """Classify and stage one run; a no-op when the run folder is already staged."""
     if path_exists(spark, run.part(STAGED_MARKER)):
         return run
@@ -131,7 +133,8 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     # The de-duplicated pages feed both the gate and the candidates; keep
     # them for the two writes instead of parsing the landings twice.
     best = P.best_landings(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    gate, cand = candidate_hits(watchlist, pages, stored, daily, page_size, best=best, force=force)
+    gate, cand = candidate_hits(watchlist, pages, stored, daily, page_size, best=best, force=force,
+                                ignore_accents=ignore_accents)
     gate = write_parquet(gate, run.gate, "overwrite")
     cand = write_parquet(cand, run.candidates, "overwrite")
     best.unpersist()
@@ -239,13 +242,16 @@ def run_summary(spark: SparkSession, watchlist: DataFrame, run: IngestRun, batch
 
 def ingest(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: SalesTable,
            run_dir: str, run_time: dt.datetime, daily: bool = False,
-           page_size: int = PAGE_SIZE, stop_before: int | None = None, force: bool = False) -> IngestRun:
+           page_size: int = PAGE_SIZE, stop_before: int | None = None, force: bool = False,
+           ignore_accents: bool = False) -> IngestRun:
     """Stage, commit and summarise one backfill (``daily=False``) or daily update.
 
     ``force`` skips the count gate (see :func:`candidate_hits`), which lets a
-    backfill repair queries left incomplete by failed pages.
+    backfill repair queries left incomplete by failed pages.  With
+    ``ignore_accents`` the gate counts stored rows whatever their key's accents.
     """
-    run = stage(spark, watchlist, pages, sales, IngestRun(run_dir), run_time, daily, page_size, force)
+    run = stage(spark, watchlist, pages, sales, IngestRun(run_dir), run_time, daily, page_size, force,
+                ignore_accents)
     commit(spark, sales, run, stop_before)
     run_summary(spark, watchlist, run).write.mode("overwrite").parquet(run.summary)
     return run

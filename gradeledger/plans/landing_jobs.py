@@ -96,12 +96,15 @@ def verified_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scanned hit of every keyed query projected onto the 36 loaded sales columns."""
-    pages = _pages(spark, data_dir)
-    best = P.best_landings(pages)
-    queries = P.keyed_queries(tables.watchlist(spark, data_dir)).select("query_idx", "query_key", "tier")
-    kept = P.kept_pages(best, queries)
-    hits = P.with_item_key(P.explode_hits(kept, ["query_idx", "page", "url", "query_key", "tier"]))
+    """Every hit of every landed page projected onto the 36 loaded sales columns.
+
+    Pages behind a query's cut-off and pages of unwatched queries count too;
+    the latter have '' as key and tier.
+    """
+    best = P.best_landings(_pages(spark, data_dir))
+    queries = P.watch_keys(tables.watchlist(spark, data_dir)).select("query_idx", "query_key", "tier")
+    hits = P.with_item_key(P.explode_hits(best, ["query_idx", "page", "url"]))
+    hits = hits.join(queries, "query_idx", "left").fillna("", ["query_key", "tier"])
     conformed = H.conform(hits.withColumnRenamed("url", "search_url"))
     return conformed.drop("item_id", "key")
 

@@ -467,3 +467,48 @@ SELECT query_idx, page, fetched_at, CAST(pos AS INTEGER) AS pos, total_hits,
             THEN json_extract_string(hit, '$.itemId') END AS item_id
 FROM landed_hits WHERE json_type(hit) = 'OBJECT'
 """
+
+ACCENT_GATE = SCAN_CTES + r""",
+counted AS (
+  SELECT k.query_idx, b.total_hits,
+         count(s.itemId) FILTER (lower(s.search_query) = lower(k.query_key)) AS plain_count,
+         count(s.itemId) AS stored_count
+  FROM keyed k JOIN best b ON b.query_idx = k.query_idx AND b.page = 0
+  LEFT JOIN stored_sales s ON lower(strip_accents(s.search_query)) = lower(strip_accents(k.query_key))
+  GROUP BY k.query_idx, b.total_hits
+)
+SELECT query_idx, stored_count, total_hits, stored_count < total_hits AS stale,
+       (stored_count < total_hits) <> (plain_count < total_hits) AS differs
+FROM counted
+"""
+
+CARD_ID_REPAIR = """
+WITH sales AS (
+  SELECT itemId, nullif(cardId, '') AS card,
+         CASE WHEN lower(universalGemRateId) NOT IN ('', 'null') THEN universalGemRateId END AS id
+  FROM stored_sales
+),
+known AS (SELECT card, count(DISTINCT lower(id)) AS n, min(id) AS first_id FROM sales WHERE card IS NOT NULL GROUP BY card)
+SELECT s.itemId, coalesce(k.n, 0) AS candidates, CASE WHEN k.n = 1 THEN k.first_id END AS gemrate_id
+FROM sales s LEFT JOIN known k USING (card) WHERE s.id IS NULL
+"""
+
+CARD_MARKET_VALUE = """
+WITH sales AS (
+  SELECT lower(universalGemRateId) AS card, condition_numeric AS grade, price, date, serialNumber,
+         CASE lower(trim(gradingCompany)) WHEN 'psa' THEN 'PSA' WHEN 'beckett' THEN 'BGS' WHEN 'bgs' THEN 'BGS'
+              WHEN 'sgc' THEN 'SGC' ELSE upper(trim(gradingCompany)) END AS company
+  FROM stored_sales WHERE date IS NOT NULL AND price IS NOT NULL
+),
+latest AS (
+  SELECT * FROM sales WHERE card <> '' AND company <> '' AND grade IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY card, company, grade ORDER BY date DESC, serialNumber DESC) = 1
+),
+copies AS (
+  SELECT lower(gemrate_id) AS card, grading_company AS company, grade_value AS grade, sum(grade_count)::BIGINT AS n
+  FROM population GROUP BY 1, 2, 3
+)
+SELECT c.card AS gemrate_id, sum(c.n)::BIGINT AS copies, coalesce(sum(c.n) FILTER (l.price IS NOT NULL), 0)::BIGINT AS valued_copies,
+       sum(c.n * l.price)::DECIMAL(28, 2) AS market_value
+FROM copies c LEFT JOIN latest l USING (card, company, grade) GROUP BY 1
+"""

@@ -35,14 +35,14 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, daily: bool, label: str,
-                stop_before: int | None = None, resume: bool = False) -> ingest.IngestRun:
+                stop_before: int | None = None, resume: bool = False, **gate: bool) -> ingest.IngestRun:
     watchlist, pages, _ = _inputs(spark, data_dir)
     run_dir = run_folder(spark, label)
     sales = sales_table_over(spark, tables.table_path(data_dir, "stored_sales"), run_dir)
     run = ingest.ingest(spark, watchlist, pages, sales, run_dir, LANDING_RUN_TIME, daily,
-                        stop_before=stop_before)
+                        stop_before=stop_before, **gate)
     if resume:
-        run = ingest.ingest(spark, watchlist, pages, sales, run_dir, LANDING_RUN_TIME, daily)
+        run = ingest.ingest(spark, watchlist, pages, sales, run_dir, LANDING_RUN_TIME, daily, **gate)
     return run
 
 
@@ -51,18 +51,21 @@ def _appended_view(spark: SparkSession, run: ingest.IngestRun) -> DataFrame:
         "itemId", "query_idx", "page", "pos", "search_query", "tier")
 
 
-def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, force: bool = False, ignore_accents: bool = False) -> DataFrame:
     """Load every unseen sale of every stale watched query into the sales table.
 
+    ``force`` reads every query with a page 0, which repairs those that the
+    count gate wrongly calls up to date; ``ignore_accents`` lets the gate count
+    stored rows whatever their key's accents.
     Returns one row per appended sale with its query and page position.
     """
-    run = _run_ingest(spark, data_dir, daily=False, label="backfill")
+    run = _run_ingest(spark, data_dir, daily=False, label="backfill", force=force, ignore_accents=ignore_accents)
     return _appended_view(spark, run)
 
 
-def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_update(spark: SparkSession, data_dir: str, ignore_accents: bool = False) -> DataFrame:
     """Load only the new head of each stale query: hits before its first stored sale."""
-    run = _run_ingest(spark, data_dir, daily=True, label="daily")
+    run = _run_ingest(spark, data_dir, daily=True, label="daily", ignore_accents=ignore_accents)
     return _appended_view(spark, run)
 
 
@@ -158,6 +161,15 @@ def stale_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.select("query_idx", "query_key", "total_hits", "stored_count", "stale")
 
 
+def accent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count gate with stored keys that match whatever their accents, and where that changes its decision."""
+    watchlist, pages, stored = _inputs(spark, data_dir)
+    best = P.best_landings(pages)
+    plain = I.gate(watchlist, best, stored).select("query_idx", F.col("stale").alias("plain"))
+    return I.gate(watchlist, best, stored, ignore_accents=True).join(plain, "query_idx").select(
+        "query_idx", "stored_count", "total_hits", "stale", (F.col("stale") != F.col("plain")).alias("differs"))
+
+
 def query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sales per keyed watchlist row (0 when none), keys compared ignoring case."""
     watchlist, _, stored = _inputs(spark, data_dir)

@@ -61,6 +61,29 @@ def export_snapshot(df: DataFrame, path: str) -> bool:
     return True
 
 
+#: Settings that let JSON lines keep every value: nulls written out, times to the microsecond.
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    **{k: v for k, v in _CSV_OPTIONS.items() if k.endswith("Format")},
+}
+
+
+def export_files(df: DataFrame, path: str, format: str) -> bool:
+    """Write ``df`` as Parquet or JSON lines, which split on reading; like :func:`export_snapshot` otherwise."""
+    if df.isEmpty():
+        return False
+    df.write.mode("overwrite").options(**(_JSON_OPTIONS if format == "json" else {})).format(format).save(path)
+    return True
+
+
+def load_files(spark: SparkSession, path: str, schema: T.StructType, format: str) -> DataFrame:
+    """Read what :func:`export_files` wrote; a path that does not exist gives an empty table."""
+    if not path_exists(spark, path):
+        return empty(spark, schema)
+    options = {**_JSON_OPTIONS, "mode": "FAILFAST"} if format == "json" else {}
+    return spark.read.schema(schema).options(**options).format(format).load(path)
+
+
 def load_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot written by :func:`export_snapshot` with ``schema``.
 
