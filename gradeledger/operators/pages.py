@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeledger import PAGE_SIZE
 from gradeledger.functions import json
-from gradeledger.functions.text import query_key
+from gradeledger.functions.text import percent_encode, query_key
 
 
 def watch_keys(watchlist: DataFrame) -> DataFrame:
@@ -207,25 +207,27 @@ def page_cutoff(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SI
     ).select("query_idx", F.col("stop_page").cast("int").alias("stop_page"), "reason", "hits_kept")
 
 
+def page_url(base_url: str, query: Column, page: Column, page_size: int = PAGE_SIZE) -> Column:
+    """Request URL of a result page; the query is percent-encoded and page 0 has no ``page`` parameter."""
+    return F.concat(
+        F.lit(base_url), F.lit("&query="), percent_encode(query),
+        F.when(page > 0, F.concat(F.lit("&page="), page.cast("string"))).otherwise(F.lit("")),
+        F.lit(f"&limit={page_size}&filters=&sort=date&direction=desc"),
+    )
+
+
 def page_requests(pages: DataFrame, watchlist: DataFrame, base_url: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Plan every result-page request of each keyed query from its page-0 total.
 
     Pages 0..ceil(total / page_size), inclusive (page 0 only when the total
-    is 0 or less).  The query is percent-encoded; page 0 has no ``page``
-    parameter.  ``base_url`` is the search endpoint with its fixed leading
+    is 0 or less).  ``base_url`` is the search endpoint with its fixed leading
     parameters, e.g. ``https://host/search?index=archive``.
     """
-    from gradeledger.functions.text import percent_encode
-
     best0 = best_landings(pages.where(F.col("page") == 0))
     totals = best0.select("query_idx", total_hits(F.col("doc")).alias("total_hits"))
     queries = keyed_queries(watchlist).join(totals, "query_idx")
     # A total beyond any real list plans page 0 alone, instead of failing every query's plan.
     last = F.coalesce(F.greatest(F.ceil(F.col("total_hits") / F.lit(page_size)), F.lit(0)).try_cast("int"), F.lit(0))
     planned = queries.select("query_idx", "query", F.explode(F.sequence(F.lit(0), last)).alias("page"))
-    url = F.concat(
-        F.lit(base_url), F.lit("&query="), percent_encode(F.col("query")),
-        F.when(F.col("page") > 0, F.concat(F.lit("&page="), F.col("page").cast("string"))).otherwise(F.lit("")),
-        F.lit(f"&limit={page_size}&filters=&sort=date&direction=desc"),
-    )
+    url = page_url(base_url, F.col("query"), F.col("page"), page_size)
     return planned.select("query_idx", "page", url.alias("url"))

@@ -83,14 +83,14 @@ def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*OUTPUT)
 
 
-def population_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume a refresh: only cards without rows in the existing table, appended to it.
+def add_missing_cards(spark: SparkSession, stored: DataFrame, docs: DataFrame, table_path: str, run_dir: str,
+                      run_time: dt.datetime) -> DataFrame:
+    """Append the grade rows of cards without rows to the population table at ``table_path``.
 
-    Rows whose key is already in the table, or repeats an earlier new row,
-    are dropped.  Returns the rows added.
+    Rows whose key is already in the table, or repeats an earlier new row, are
+    dropped.  New rows go to the run folder, as a part of the table.  Returns them.
     """
-    stored, docs = _stored(spark, data_dir), _docs(spark, data_dir)
-    existing = tables.population(spark, data_dir)
+    existing = spark.read.schema(schemas.POPULATION).parquet(table_path)
     done = existing.select(F.lower("gemrate_id").alias("fold")).distinct()
     rows, _ = refreshed_rows(stored, docs, skip_ids=done)
     kept, _ = PO.keep_first_grades(rows, ORDER)
@@ -98,12 +98,17 @@ def population_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower("gemrate_id").alias("_card"), "grading_company", "grade_type", "grade_value").distinct()
     fresh = kept.withColumn("_card", F.lower("gemrate_id")).join(
         old_keys, ["_card", "grading_company", "grade_type", "grade_value"], "left_anti").drop("_card")
-    run_dir = run_folder(spark, "population-resume")
     fresh = write_parquet(fresh, f"{run_dir}/added", "overwrite")
-    table = ParquetTable(spark, f"{run_dir}/population", schemas.POPULATION,
-                         base_paths=(tables.table_path(data_dir, "population"),))
+    table = ParquetTable(spark, f"{run_dir}/population", schemas.POPULATION, base_paths=(table_path,))
     next_id = existing.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    table.append(to_population_table(fresh, REFRESH_RUN_TIME, next_id, f"{run_dir}/ranked"))
+    table.append(to_population_table(fresh, run_time, next_id, f"{run_dir}/ranked"))
+    return fresh
+
+
+def population_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume a refresh: only cards without rows in the existing table, appended to it. Returns the rows added."""
+    fresh = add_missing_cards(spark, _stored(spark, data_dir), _docs(spark, data_dir), tables.table_path(data_dir, "population"),
+                              run_folder(spark, "population-resume"), REFRESH_RUN_TIME)
     return fresh.select(*OUTPUT)
 
 

@@ -105,12 +105,23 @@ POPULATION = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Recorded replies of the remote services, one per try of a URL.
+SERVICE_SCRIPT = T.StructType([
+    T.StructField("script_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("replies", T.ArrayType(T.StructType([
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]))),
+])
+
 TABLES = {
     "watchlist": WATCHLIST,
     "search_pages": SEARCH_PAGES,
     "stored_sales": SALES,
     "population_docs": POPULATION_DOCS,
     "population": POPULATION,
+    "service_script": SERVICE_SCRIPT,
 }
 
 # Text columns of the sales table filled straight from a hit key of the same

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Transport = Callable[[str], tuple]
+#: Turns requests (with ``url``) into responses: the same rows with status, attempts, body, error and fetched_at.
+Fetch = Callable[[DataFrame], DataFrame]
 
 RESPONSE_SCHEMA = "status int, attempts int, body string, error string, fetched_at timestamp"
 
@@ -88,6 +90,29 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
     return requests.repartition(partitions).mapInPandas(run, out_schema)
 
 
+def recorded(script: DataFrame, max_attempts: int = 3) -> Fetch:
+    """A fetch answered from recorded replies (``script_id, url, replies``) instead of a service.
+
+    Tries go through a URL's replies in order until one has status 200.  A URL
+    without a record gets no response; of several records the first counts.
+    """
+    first = script.groupBy("url").agg(F.min_by("replies", "script_id").alias("_replies"))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        tried = F.slice("_replies", 1, max_attempts)
+        good = F.array_position(F.transform(tried, lambda r: F.coalesce(r["status"], F.lit(0))), 200)
+        last = F.try_element_at(tried, F.when(good > 0, good).otherwise(-1).cast("int"))
+        found = requests.join(first, "url", "left").withColumn("_last", last)
+        status = F.col("_last.status")
+        return found.select(
+            *requests.columns, status.alias("status"), F.when(good > 0, good).otherwise(max_attempts).cast("int").alias("attempts"),
+            F.when(status == 200, F.col("_last.body")).alias("body"),
+            F.when(status.isNull(), "no response").when(status != 200, F.concat(F.lit("HTTP "), status)).alias("error"),
+            F.current_timestamp().alias("fetched_at"))
+
+    return answer
+
+
 def population_requests(targets: DataFrame, base_url: str) -> DataFrame:
     """One population request per card id: ``base_url`` followed by the id."""
     return targets.select("gemrate_id", "search_query", F.concat(F.lit(base_url), F.col("gemrate_id")).alias("url"))

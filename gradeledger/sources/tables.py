@@ -36,3 +36,7 @@ def population_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "population")
+
+
+def service_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_script")
