@@ -4,7 +4,7 @@ Patterns find the protected entities: mail and network addresses, card and phone
 numbers.  The words around them are weighed by how much they reveal: a word that
 the corpus shows almost only beside one and the same entity discloses it as
 much as the entity's own text.  Such words are generalised, or removed if they
-disclose all.  Everything here is a built-in expression.
+disclose all, wherever they stand.  Everything here is a built-in expression.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of all matches: their places follow from the lengths of the text between them."""
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     sizes = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: F.struct(
@@ -97,15 +97,26 @@ def _context(text: Column, span: Column) -> Column:
     return F.concat(placed(before, F.when(begin == 0, -1).otherwise(begin)), placed(after, span["end"] - 1))
 
 
+def _without_entities(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of its entities, so that all else keeps its place."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    cut = F.aggregate(spans, start, lambda done, s: F.struct(
+        F.greatest(done["at"], s["end"]).alias("at"),
+        F.concat(done["out"], F.array(
+            F.substring(text, done["at"] + 1, s["start"] - done["at"]),
+            F.repeat(F.lit(" "), s["end"] - F.greatest(done["at"], s["start"])))).alias("out")))
+    return F.concat(F.array_join(cut["out"], ""), F.substring(text, cut["at"] + 1, F.length(text)))
+
+
 def disclosing_terms(docs: DataFrame, text: str = "text", support: int = 3, generalise: float = 0.9,
                      remove: float = 0.98) -> DataFrame:
-    """Where words give an entity away: ``text_key`` (hash of the text) and ``terms``, spans of kind ``term``.
+    """The words that give an entity away: ``text_key`` (hash of the text) and ``terms``, what replaces each word.
 
     How much of an entity's information a term beside it discloses is their
     pointwise mutual information over the entity's own: 1 if the term stands
-    in no text without the entity.  Terms from ``generalise`` on get a span with
-    the value ``<TERM>``, from ``remove`` on with an empty value.  Term and entity must
-    stand together in ``support`` different contexts, so that a text that is
+    in no text without the entity.  Terms from ``generalise`` on are replaced by
+    ``<TERM>``, from ``remove`` on by nothing, in all texts that have them.  Term and
+    entity must stand together in ``support`` different contexts, so that a text that is
     copied many times proves nothing.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "disclosure")
@@ -122,7 +133,8 @@ def disclosing_terms(docs: DataFrame, text: str = "text", support: int = 3, gene
     # Written, so that its size is known when Spark chooses how to join it to all words of the corpus.
     together.write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
-    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("word"))
+    words = words.withColumn("term", F.lower("word"))
     spread = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.countDistinct("text_key").alias("texts"))
     holders = beside.groupBy("entity").agg(F.countDistinct("text_key").alias("holders"))
     weighed = together.join(spread, "term").join(holders, "entity").crossJoin(F.broadcast(texts.agg(F.count("*").alias("n"))))
@@ -130,10 +142,16 @@ def disclosing_terms(docs: DataFrame, text: str = "text", support: int = 3, gene
     mutual = F.log2(F.least(F.col("shared") / F.col("texts"), F.lit(1.0)) * F.col("n") / F.col("holders"))
     telling = weighed.withColumn("share", mutual / information).where(F.col("share") >= generalise)
     value = F.when(F.max("share") >= remove, "").otherwise("<TERM>")
-    placed = beside.join(telling.select("entity", "term", "share"), ["entity", "term"]).groupBy("text_key", "start", "end").agg(
-        value.alias("value"))
-    return placed.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("start"), F.lit(len(PATTERNS)), F.col("end"), F.lit(TERM), F.col("value"))).cast(_SPANS)).alias("terms"))
+    telling.groupBy("term").agg(value.alias("value")).write.parquet(f"{folder}/terms")
+    return words.join(spark.read.parquet(f"{folder}/terms"), "term").groupBy("text_key").agg(
+        F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias("terms"))
+
+
+def _placed(text: Column, terms: Column) -> Column:
+    """A span for every place where one of the terms stands as a whole word."""
+    whole = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(terms), "|"), F.lit(r")(?!\p{L})"))
+    return F.transform(_matches(text, whole), lambda m: F.struct(
+        m["start"], F.lit(len(PATTERNS)), m["end"], F.lit(TERM), terms[m["value"]])).cast(_SPANS)
 
 
 def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans", **thresholds) -> DataFrame:
@@ -143,7 +161,8 @@ def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans", **thre
     terms = spark.read.parquet(folder).withColumnsRenamed({"text_key": "_text_key", "terms": "_terms"})
     base = F.coalesce(entities(F.col(text)), F.array().cast(_SPANS))
     joined = docs.withColumn(spans, base).join(terms, F.xxhash64(F.col(text)) == F.col("_text_key"), "left")
-    both = F.when(F.col("_terms").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, "_terms")))
+    placed = _placed(_without_entities(F.col(text), F.col(spans)), F.col("_terms"))
+    both = F.when(F.col("_terms").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, placed)))
     return joined.withColumn(spans, both).drop("_text_key", "_terms")
 
 

@@ -68,6 +68,16 @@ def test_terms_that_disclose_an_entity(spark):
     assert all(got[k].text == corpus()[k] for k in range(5, 65))
 
 
+def test_disclosing_terms_go_in_texts_without_the_entity(spark):
+    """The made-up name also stands far from the address, and in a note that lacks it."""
+    rows = [t and t + (" x" * 50 + " ZORBLATT, Zorblatts" if "Zorblatt" in t else "") for t in corpus()]
+    rows += ["then (zorblatt) left"] + [f"number {k}" for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in sanitise.sanitised(docs).collect()}
+    assert got[74] == "then (<TERM>) left"
+    assert all(got[k].endswith(" x <TERM>, Zorblatts") and "Zorblatt " not in got[k] for k in range(5))
+
+
 def test_no_python_in_the_plan_and_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     found = sanitise.with_spans(docs)
