@@ -1,10 +1,10 @@
 """Find personal data in texts, and words that give it away.
 
 Patterns find the protected entities: mail and network addresses, card and phone
-numbers.  The words around them are weighed by how much they reveal: a word that
-the corpus shows almost only beside one and the same entity discloses it as
-much as the entity's own text.  Such words are generalised, or removed if they
-disclose all, wherever they stand.  Everything here is a built-in expression.
+numbers.  The words of the same texts are weighed by how much they reveal: a word
+that the corpus shows almost only in texts with one and the same entity discloses
+it as much as the entity's own text.  Such words are generalised, or removed if
+they disclose all, wherever they stand.  Everything here is a built-in expression.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
 TERM = "term"
-#: Characters on each side of an entity whose words count as beside it.
-WINDOW = 60
+#: Texts are compared by so many of their words, those with the smallest hashes; copies share most of them.
+SKETCH, COPY = 32, 0.6
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 _WORD = r"\p{L}{3,}"
@@ -84,19 +84,6 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*(_found(text, kind, rank) for rank, kind in enumerate(PATTERNS))))
 
 
-def _context(text: Column, span: Column) -> Column:
-    """The whole words beside an entity, in lower case, with their places in the text."""
-    begin = F.greatest(span["start"] - WINDOW, F.lit(0))
-    # A space stands for the border of the text; words cut by the window have none.
-    before = F.concat(F.when(begin == 0, " ").otherwise(""), F.substring(text, begin + 1, span["start"] - begin), F.lit(" "))
-    after = F.concat(F.lit(" "), F.substring(text, span["end"] + 1, F.lit(WINDOW)),
-                     F.when(span["end"] + WINDOW >= F.length(text), " ").otherwise(""))
-    whole = rf"(?<=[^\p{{L}}]){_WORD}(?=[^\p{{L}}])"
-    placed = lambda side, shift: F.transform(_matches(side, whole), lambda m: F.struct(
-        F.lower(m["value"]).alias("term"), (m["start"] + shift).alias("start"), (m["end"] + shift).alias("end")))
-    return F.concat(placed(before, F.when(begin == 0, -1).otherwise(begin)), placed(after, span["end"] - 1))
-
-
 def _without_entities(text: Column, spans: Column) -> Column:
     """The text with spaces in place of its entities, so that all else keeps its place."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
@@ -108,42 +95,67 @@ def _without_entities(text: Column, spans: Column) -> Column:
     return F.concat(F.array_join(cut["out"], ""), F.substring(text, cut["at"] + 1, F.length(text)))
 
 
+def _with_different_texts(rows: DataFrame, keys: list[str], support: int) -> DataFrame:
+    """The keys that stand in ``support`` texts of which none is a copy, or nearly one, of another."""
+    for _ in range(support - 1):  # each time one text and its copies are left out
+        first = rows.groupBy(*keys).agg(F.min_by("sketch", "text_key").alias("first"))
+        alike = F.size(F.array_intersect("sketch", "first")) >= COPY * F.greatest(F.size("sketch"), F.size("first"))
+        rows = rows.join(first, keys).where(~alike).drop("first")
+    return rows.select(*keys).distinct()
+
+
 def disclosing_terms(docs: DataFrame, text: str = "text", support: int = 3, generalise: float = 0.9,
                      remove: float = 0.98) -> DataFrame:
     """The words that give an entity away: ``text_key`` (hash of the text) and ``terms``, what replaces each word.
 
-    How much of an entity's information a term beside it discloses is their
-    pointwise mutual information over the entity's own: 1 if the term stands
-    in no text without the entity.  Terms from ``generalise`` on are replaced by
-    ``<TERM>``, from ``remove`` on by nothing, in all texts that have them.  Term and
-    entity must stand together in ``support`` different contexts, so that a text that is
-    copied many times proves nothing.
+    How much of an entity's information a term discloses is their pointwise
+    mutual information over the entity's own, counted over whole texts: 1 if the
+    term stands in no text without the entity.  Terms from ``generalise`` on are
+    replaced by ``<TERM>``, from ``remove`` on by nothing, in all texts that have
+    them.  Term and entity must share ``support`` different texts, so that a text
+    that is copied many times, with small changes or without, proves nothing.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "disclosure")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        """Written, so that its size is known when Spark chooses how to join it."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col(text).alias("text")).where("text is not null").withColumn("text_key", F.xxhash64("text"))
-    spans = texts.select("text", "text_key", entities(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    beside = spans.select("text_key", F.explode(F.transform("spans", lambda s: F.struct(
-        s["value"].alias("entity"), _context(F.col("text"), s).alias("words")))).alias("m")).select(
-        "text_key", "m.entity", F.xxhash64(F.transform("m.words", lambda w: w["term"])).alias("context"),
-        F.explode("m.words").alias("word"))
-    beside.select("text_key", "entity", "context", "word.*").write.parquet(f"{folder}/beside")
-    beside = spark.read.parquet(f"{folder}/beside")
-    together = beside.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("shared")).where(F.col("contexts") >= support)
-    # Written, so that its size is known when Spark chooses how to join it to all words of the corpus.
-    together.write.parquet(f"{folder}/together")
-    together = spark.read.parquet(f"{folder}/together")
     words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("word"))
     words = words.withColumn("term", F.lower("word"))
-    spread = words.join(together.select("term").distinct(), "term").groupBy("term").agg(F.countDistinct("text_key").alias("texts"))
-    holders = beside.groupBy("entity").agg(F.countDistinct("text_key").alias("holders"))
-    weighed = together.join(spread, "term").join(holders, "entity").crossJoin(F.broadcast(texts.agg(F.count("*").alias("n"))))
+
+    found = texts.select("text", "text_key", entities(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    holding = stored("holding", found.select(
+        "text_key", F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("entities"),
+        F.array_distinct(F.transform(F.regexp_extract_all(_without_entities(F.col("text"), F.col("spans")), F.lit(_WORD), F.lit(0)),
+                                     F.lower)).alias("terms")))
+    held = holding.select("text_key", F.explode("entities").alias("entity"), F.slice(
+        F.sort_array(F.transform("terms", lambda term: F.hash(term))), 1, SKETCH).alias("sketch"))
+    # An entity that all texts have holds no information.
+    holders = held.groupBy("entity").agg(F.countDistinct("text_key").alias("holders")).crossJoin(
+        F.broadcast(texts.agg(F.count("*").alias("n")))).where((F.col("holders") >= support) & (F.col("holders") < F.col("n")))
+    held = stored("held", held.join(stored("holders", holders), "entity").dropDuplicates(["text_key", "entity"]))
+    held = stored("weighed", held.join(_with_different_texts(held, ["entity"], support), "entity", "left_semi"))
+
+    beside = stored("beside", holding.join(held.select("text_key").distinct(), "text_key", "left_semi").select(
+        "text_key", F.explode("terms").alias("term")).distinct())
+    possible = stored("possible", beside.groupBy("term").agg(F.count("*").alias("shared")).where(F.col("shared") >= support).select("term"))
+    spread = words.join(possible, "term").groupBy("term").agg(F.countDistinct("text_key").alias("texts"))
+    # A term in more texts than this can't reach the share, even if it stands in all texts with the entity.
+    most = F.col("holders") * F.pow(F.col("n") / F.col("holders"), F.lit(1 - generalise)) + 1
+    together = beside.join(spread, "term").join(held.drop("sketch").withColumn("most", most), "text_key").where(
+        F.col("texts") <= F.col("most")).groupBy("entity", "term", "texts", "holders", "n").agg(F.count("*").alias("shared"))
     information = F.log2(F.col("n") / F.col("holders"))
     mutual = F.log2(F.least(F.col("shared") / F.col("texts"), F.lit(1.0)) * F.col("n") / F.col("holders"))
-    telling = weighed.withColumn("share", mutual / information).where(F.col("share") >= generalise)
+    telling = stored("telling", together.where(F.col("shared") >= support).select(
+        "entity", "term", (mutual / information).alias("share")).where(F.col("share") >= generalise))
+    shared = stored("shared", beside.join(telling, "term").join(held.select("text_key", "entity", "sketch"), ["text_key", "entity"]))
     value = F.when(F.max("share") >= remove, "").otherwise("<TERM>")
-    telling.groupBy("term").agg(value.alias("value")).write.parquet(f"{folder}/terms")
-    return words.join(spark.read.parquet(f"{folder}/terms"), "term").groupBy("text_key").agg(
+    terms = stored("terms", telling.join(_with_different_texts(shared, ["entity", "term"], support), ["entity", "term"], "left_semi")
+                   .groupBy("term").agg(value.alias("value")))
+    return words.join(terms, "term").groupBy("text_key").agg(
         F.map_from_entries(F.collect_set(F.struct("word", "value"))).alias("terms"))
 
 

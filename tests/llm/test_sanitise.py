@@ -70,12 +70,27 @@ def test_terms_that_disclose_an_entity(spark):
 
 def test_disclosing_terms_go_in_texts_without_the_entity(spark):
     """The made-up name also stands far from the address, and in a note that lacks it."""
-    rows = [t and t + (" x" * 50 + " ZORBLATT, Zorblatts" if "Zorblatt" in t else "") for t in corpus()]
+    rows = [t and t + (" x" * 50 + " ZORBLATT" if "Zorblatt" in t else "") for t in corpus()]
     rows += ["then (zorblatt) left"] + [f"number {k}" for k in range(200)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r.text for r in sanitise.sanitised(docs).collect()}
     assert got[74] == "then (<TERM>) left"
-    assert all(got[k].endswith(" x <TERM>, Zorblatts") and "Zorblatt " not in got[k] for k in range(5))
+    assert all(got[k].endswith(" x <TERM>") and "Zorblatt " not in got[k] for k in range(5))
+
+
+def test_whole_texts_count_and_near_copies_prove_nothing(spark):
+    """Made-up letters: a name far from the address, in texts without it, and a letter that was copied with small changes."""
+    pick = random.Random(8)
+    filler = lambda n: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n))
+    rows = [f"Zorblatt {filler(20)}. {filler(20)} joe@mail.example.org {filler(20)} ZORBLATT, Zorblatts" for _ in range(6)]
+    rows += [f"{filler(20)} (zorblatt) {filler(5)}"] + [filler(30) for _ in range(200)]
+    letter = f"{filler(30)} Quimby sue@mail.example.org {filler(30)}".split()
+    rows += [" ".join([*letter[:k], filler(1), *letter[k + 1:]]) for k in (*range(20), *range(40, 60))]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(rows)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in sanitise.sanitised(docs).collect()}
+    for k in range(7):
+        assert got[k] == re.sub(r"(?i)\bzorblatt\b", "<TERM>", rows[k]).replace("joe@mail.example.org", "<EMAIL>").replace("Zorblatts", "")
+    assert all(got[k] == rows[k].replace("sue@mail.example.org", "<EMAIL>") for k in range(7, len(rows)))
 
 
 def test_no_python_in_the_plan_and_empty_table(spark):
