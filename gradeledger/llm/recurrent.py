@@ -7,9 +7,13 @@ kind; what follows within it is the caller's to say.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW = 32
+#: Texts are learned in stretches of so many words; the state is carried on within each.
+STRETCH = 1024
 
 
 def lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +101,20 @@ class Network:
         gradient = {name: np.zeros_like(x) for name, x in self.weights.items()}
         back = np.zeros_like(states)
         back[real] = self._output(states[real], numbers[real], gradient)[1]
-        carried = np.zeros_like(state)
+        carried, d_gates = np.zeros_like(state), np.empty((*before.shape, 3 * self.hidden), np.float32)
         for t in range(len(before) - 1, -1, -1):
             old, keep, reset, new, inner = seen[t]
             carried = carried + back[t]
             d_new = carried * (1 - keep) * (1 - new**2)
             d_keep = carried * (old - new) * keep * (1 - keep)
             d_reset = d_new * inner * reset * (1 - reset)
-            np.add.at(gradient["input"], before[t], np.concatenate([d_keep, d_reset, d_new], axis=1))
+            d_gates[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
             d_inner = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
             gradient["state"] += old.T @ d_inner
             carried = (carried * keep + d_inner @ self.weights["state"].T) * (before[t] >= 0)[:, None]
+        order = np.argsort(before, axis=None, kind="stable")
+        different, edges = np.unique(before.flat[order], return_index=True)
+        gradient["input"][different] = np.add.reduceat(d_gates.reshape(-1, 3 * self.hidden)[order], edges)
         return {name: g / max(1, real.sum()) for name, g in gradient.items()}, states[-1]
 
     def _laid_out(self, texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,25 +131,31 @@ class Network:
         before[begin, lane] = -1
         return numbers, np.where(before == -2, -1, before), place
 
-    def fit(self, texts: list[np.ndarray], rounds: int = 3, rate: float = 0.01) -> None:
-        """Learn from texts (each ends with its end mark) in windows, with the state carried on, by Adam."""
-        texts = [t for t in texts if len(t)]
-        if not texts:
-            return
-        numbers, before, _ = self._laid_out(texts, 64)
+    def fit(self, groups: Iterable[list[np.ndarray]], rate: float = 0.01) -> int:
+        """Learn from groups of texts (each ends with its end mark) in windows, by Adam; returns the number of words."""
         mean, square = ({name: np.zeros_like(x) for name, x in self.weights.items()} for _ in range(2))
-        step = 0
-        for _ in range(rounds):
+        step = learned = 0
+        for texts in groups:
+            # A stretch begins with the last word of the one before, which is not learned again.
+            begins = [(t, k) for t in texts for k in range(0, len(t), STRETCH)]
+            if not begins:
+                continue
+            stretches = [t[max(k - 1, 0):k + STRETCH] for t, k in begins]
+            lengths = np.array([len(x) for x in stretches])
+            numbers, before, place = self._laid_out(stretches, int(np.clip(lengths.sum() // (16 * WINDOW), 4, 128)))
+            numbers.flat[place[(np.cumsum(lengths) - lengths)[[k > 0 for _, k in begins]]]] = -2
             state = np.zeros((numbers.shape[1], self.hidden), np.float32)
             for t in range(0, len(numbers), WINDOW):
                 part = slice(t, t + WINDOW)
-                gradient, state = self._learn(before[part], numbers[part], numbers[part] >= 0, state)
-                step += 1
+                real = numbers[part] >= 0
+                gradient, state = self._learn(before[part], numbers[part], real, state)
+                step, learned = step + 1, learned + int(real.sum())
                 for name, g in gradient.items():
                     mean[name] += 0.1 * (g - mean[name])
                     square[name] += 0.01 * (g * g - square[name])
                     move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
                     self.weights[name] -= rate * move
+        return learned
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text; the state goes on from window to window."""
