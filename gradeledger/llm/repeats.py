@@ -4,7 +4,9 @@ Every string of 50 bytes has one anchor in it: of its 24-byte strings the one
 with the smallest hash.  Equal strings have equal anchors, so only stretches
 around anchors that several documents share can repeat.  These stretches are
 brought together by anchor, and sorting their suffixes shows which strings are
-the same and which document has each first.
+the same and which document has each first.  Around an anchor that very many
+documents share, the strings themselves are brought together, so that no task
+has to hold them all.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ ANCHOR = 24
 #: Bytes of stretches whose suffixes are sorted at once; those of one anchor stay together.
 SHARD_BYTES = 4_000_000
 _GROUP = 4_000_000
+#: Stretches around anchors that occur more often than this are not sorted together.
+CROWDED = 20_000
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,8 +75,9 @@ def _stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc] * len(some), pa.int64()), pa.array([s["anchor"] for s in some], pa.int64()),
                      pa.array([s["first"] for s in some], pa.int32()),
-                     pa.array([data[s["first"]:s["last"] + DEPTH] for s in some], pa.binary())],
-                    ["doc_id", "anchor", "first", "bytes"])
+                     pa.array([data[s["first"]:s["last"] + DEPTH] for s in some], pa.binary()),
+                     pa.array([s["crowded"] for s in some], pa.bool_())],
+                    ["doc_id", "anchor", "first", "bytes", "crowded"])
 
 
 def _first_owners(stretches: list[bytes], owners: np.ndarray) -> pa.Array:
@@ -141,12 +146,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     schema = "doc_id bigint, anchor bigint, first int, last int"
     texts.mapInArrow(_anchored, schema).write.option("compression", "zstd").parquet(f"{folder}/anchors")
     found = spark.read.schema(schema).parquet(f"{folder}/anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    stretches = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("stretches"))
-    schema = "doc_id bigint, anchor bigint, first int, bytes binary"
+    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.count("*") > CROWDED).alias("crowded")).where(
+        "a < b").select("anchor", "crowded")
+    stretches = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last", "crowded")).alias("stretches"))
+    schema = "doc_id bigint, anchor bigint, first int, bytes binary, crowded boolean"
     texts.join(stretches.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "stretches").mapInArrow(
         _stretched, schema).write.option("compression", "zstd").parquet(f"{folder}/stretches")
-    placed = spark.read.schema(schema).parquet(f"{folder}/stretches")
+    stretches = spark.read.schema(schema).parquet(f"{folder}/stretches")
+    placed, crowded = stretches.where("not crowded"), stretches.where("crowded")
 
     # The same stretch in many documents is sorted once.
     distinct = placed.groupBy("anchor", "bytes").agg(F.min("doc_id").alias("owner"))
@@ -154,6 +161,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         _sorted, "anchor bigint, bytes binary, owners array<bigint>")
     repeated = placed.join(owners, ["anchor", "bytes"]).select("doc_id", F.filter(F.transform(
         "owners", lambda owner, k: F.when(owner < F.col("doc_id"), F.col("first") + k)), lambda s: s.isNotNull()).alias("starts"))
-    starts = repeated.where(F.size("starts") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    strings = crowded.select("doc_id", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - DEPTH)).alias("k")).select(
+        "doc_id", (F.col("first") + F.col("k")).alias("start"), F.substring("bytes", F.col("k") + 1, F.lit(DEPTH)).alias("string"))
+    again = strings.join(strings.groupBy("string").agg(F.min("doc_id").alias("owner")), "string").where(
+        "owner < doc_id").select("doc_id", F.array("start").alias("starts"))
+    starts = repeated.where(F.size("starts") > 0).unionByName(again).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return texts.join(starts.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
         _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

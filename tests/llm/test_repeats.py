@@ -46,6 +46,17 @@ def test_equals_every_string(spark, monkeypatch):
     assert removed(spark, rows) == brute(rows)
 
 
+def test_crowded_anchors_equal_every_string(spark, monkeypatch):
+    """A made-up phrase with different text around it in most documents."""
+    pick = random.Random(3)
+    make = lambda n: "".join(pick.choices("abcdé", k=n))
+    phrase, ends = make(40), [make(8) for _ in range(12)]
+    rows = documents() + [(1000 + k, make(30) + pick.choice(ends) + phrase + pick.choice(ends) + make(30)) for k in range(200)]
+    for most in (0, 20):
+        monkeypatch.setattr(repeats, "CROWDED", most)
+        assert removed(spark, rows) == brute(rows)
+
+
 def test_small_shards(monkeypatch):
     import pyarrow as pa
     pick = random.Random(1)
