@@ -37,7 +37,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     characters of ``rendered``) of what the assistant says, with its end mark.
 
     Parts follow each other without gaps, so that a conversation of any length
-    is kept whole and no row grows without bound.  Turns are ordered by number
+    is kept whole and no row grows with it.  The context that opens a conversation
+    stands at the head of every part, besides the part's own turns.  Turns are ordered by number
     (null last), then speaker and text; repeated rows are repeated turns.  A
     null or blank speaker is called ``unknown`` and is a participant like any
     other; the ``context`` speaker is not.  A conversation of context alone
@@ -53,12 +54,19 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("speaker"), F.col("content")]
     numbered = with_row_index(clean, order, "at")
     begins = numbered.groupBy("conv_id").agg(F.min("at").alias("begin"), F.collect_set(
-        F.when(F.col("speaker") != context, F.col("speaker"))).alias("viewers")).withColumnRenamed("conv_id", "conv")
+        F.when(F.col("speaker") != context, F.col("speaker"))).alias("viewers"),
+        F.min(F.when(F.col("speaker") != context, F.col("at"))).alias("opened"), F.count("*").alias("length")).withColumnRenamed("conv_id", "conv")
+    listed = F.array_sort(F.collect_list(F.struct("at", "speaker", "content")))
     parts = (numbered.join(begins.select("conv", "begin"), F.col("conv_id").eqNullSafe(F.col("conv")))
              .withColumn("part", F.floor((F.col("at") - F.col("begin")) / turns_per_part))
-             .groupBy("conv_id", "part")
-             .agg(F.array_sort(F.collect_list(F.struct("at", "speaker", "content"))).alias("turns")))
+             .groupBy("conv_id", "part").agg(listed.alias("turns")))
+    # Only conversations of several parts need their opening again.
+    openings = (numbered.join(begins.where(F.col("length") > turns_per_part).select("conv", "opened"), F.col("conv_id").eqNullSafe(F.col("conv")))
+                .where("at < opened").groupBy("conv").agg(listed.alias("opening")).withColumnRenamed("conv", "opening_of"))
+    earlier = F.filter("opening", lambda turn: turn["at"] < F.col("turns")[0]["at"])
     viewed = (parts.join(begins, F.col("conv_id").eqNullSafe(F.col("conv")))
+              .join(openings, F.col("conv_id").eqNullSafe(F.col("opening_of")), "left")
+              .withColumn("turns", F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns")))
               .select("conv_id", "part", "turns", F.explode("viewers").alias("perspective")))
     messages = viewed.select(
         "conv_id", "part", "perspective", F.size("turns").alias("n_turns"),

@@ -36,5 +36,16 @@ def test_long_and_repeated_turns_stay_whole(spark):
     assert sorted(said) == sorted(row[3] for row in rows)
 
 
+def test_every_part_begins_with_the_opening_context(spark):
+    """Made-up turns; the context in the middle stays where it is."""
+    rows = [(conv, k, "system" if k in (0, 1, 6) else "ab"[k % 2], str(k), 0) for conv in (3, None) for k in range(11)]
+    got = rotated(spark, rows, turns_per_part=4)
+    for conv in (3, None):
+        said = [[(m.role, m.content) for m in got[conv, part, "a"].messages] for part in range(3)]
+        assert [[content for _, content in part] for part in said] == [list("0123"), list("014567"), ["0", "1", "8", "9", "10"]]
+        assert all(part[:2] == [("system", "0"), ("system", "1")] for part in said)
+        assert not any(m.learn for part in range(3) for m in got[conv, part, "a"].messages if m.role == "system")
+
+
 def test_empty_table(spark):
     assert rotated(spark, []) == {}
