@@ -12,14 +12,24 @@ from pyspark.sql import functions as F
 
 from gradeledger.llm import byte_bpe, decontaminate, near_duplicates, quality, sanitise
 from gradeledger.llm.queries import tokenizer_file
+from gradeledger.operators.sequence import with_row_index
 from gradeledger.session import run_folder
 from gradeledger.sources.tables import table_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in the one column of ``ids``; documents without an id stay."""
-    left_out = ids.toDF("_left_out").distinct()
-    return docs.join(left_out, docs["doc_id"] == left_out["_left_out"], "left_anti")
+#: Each row's own number while rows are dropped: ids may be missing or repeated.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``ROW``, in the order of ids; rows without an id come last."""
+    return with_row_index(docs, [F.col("doc_id").asc_nulls_last(), F.col("text")], ROW)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``ROW`` is not in the one column of ``rows``, without that number."""
+    left_out = rows.toDF("_left_out").distinct()
+    return docs.join(left_out, docs[ROW] == left_out["_left_out"], "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +40,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"))
+    docs = _numbered(docs)
+    return _without(docs, near_duplicates.near_duplicates(docs, ROW).where("not kept").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark table."""
-    return _without(docs, decontaminate.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id"))
+    docs = _numbered(docs)
+    return _without(docs, decontaminate.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), ROW).select("doc_id"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
