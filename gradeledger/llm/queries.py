@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeledger.llm import byte_bpe, chat, decontaminate, exact_search, language_model, near_duplicates, quality, repeats, sanitise, token_counts
+from gradeledger.llm import byte_bpe, chat, collocations, decontaminate, exact_search, filter_audit, language_id, language_model, near_duplicates, quality, repeats, sanitise, token_counts
 from gradeledger.sources.tables import table_path
 
 
@@ -87,3 +87,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document an earlier one has too, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents of each source, in every order."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the known ones is held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.predict(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
