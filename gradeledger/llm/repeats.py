@@ -2,11 +2,13 @@
 
 Every string of 50 bytes has one anchor in it: of its 24-byte strings the one
 with the smallest hash.  Equal strings have equal anchors, so only stretches
-around anchors that several documents share can repeat.  These stretches are
-brought together by anchor, and sorting their suffixes shows which strings are
-the same and which document has each first.  Around an anchor that very many
-documents share, the strings themselves are brought together, so that no task
-has to hold them all.
+around anchors that several documents share can repeat.  Anchors are shuffled
+once, packed by the part that compares them; one that several documents of a
+block share is settled there and never crowds a part.  Different stretches
+around the same anchor are then brought together, and sorting their suffixes
+shows which strings are the same and which document has each first.  Around an
+anchor with very many different stretches, the strings themselves are brought
+together, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +30,13 @@ from gradeledger.session import run_folder
 ANCHOR = 24
 #: Bytes of stretches whose suffixes are sorted at once; those of one anchor stay together.
 SHARD_BYTES = 4_000_000
-_GROUP = 4_000_000
-#: Stretches around anchors that occur more often than this are not sorted together.
+#: Anchors with more different stretches than this are not sorted together.
 CROWDED = 20_000
+#: Bytes of text whose anchors are found at once, and whose anchors one part compares.
+BLOCK_BYTES = 8_000_000
+PART_BYTES = 16_000_000
+
+_ALONE, _SHARED, _WITNESS = 0, 1, 2
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,30 +61,82 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
-def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by key, and where each new key begins in that order."""
+    order = np.argsort(keys, kind="stable")
+    return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+
+
+def _several(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether more than one document has each anchor."""
+    order, begins = _groups(anchor)
+    out = np.zeros(len(anchor), bool)
+    if len(anchor):
+        several = np.minimum.reduceat(doc[order], begins) < np.maximum.reduceat(doc[order], begins)
+        out[order] = np.repeat(several, np.diff(np.append(begins, len(order))))
+    return out
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Anchors of each block, one row per part.
+
+    What is shared within the block goes on with its document; a witness tells
+    the part that compares the anchor.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for begin, end in ranges(pc.binary_length(batch.column(1)), _GROUP):
+        for begin, end in ranges(pc.binary_length(batch.column(1)), BLOCK_BYTES):
             found = [anchors(_bytes(t)) for t in batch.column(1).slice(begin, end - begin).to_pylist()]
-            sizes = [len(f[0]) for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids[begin:end], sizes)), *(pa.array(np.concatenate(column)) for column in zip(*found))],
-                ["doc_id", "anchor", "first", "last"])
+            doc = np.repeat(ids[begin:end], [len(f[0]) for f in found])
+            anchor, first, last = (np.concatenate(column) for column in zip(*found))
+            shared = _several(anchor, doc)
+            witness = np.unique(anchor[shared])
+            columns = [np.append(anchor, witness), np.append(doc, np.zeros_like(witness)), np.append(first, np.zeros(len(witness), np.int32)),
+                       np.append(last - first, np.zeros(len(witness))).astype(np.int8),
+                       np.append(np.where(shared, _SHARED, _ALONE), np.full(len(witness), _WITNESS)).astype(np.int8)]
+            meet = np.where(columns[4] == _SHARED, mixed(columns[1].view(np.uint64)), columns[0].view(np.uint64))
+            part = (meet % np.uint64(parts)).astype(np.int32)
+            order, begins = _groups(part)
+            edges = pa.array(np.append(begins, len(order)), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(part[order][begins]), *(pa.ListArray.from_arrays(edges, pa.array(c[order])) for c in columns)],
+                                             ["part", *_ANCHORS])
+
+
+_ANCHORS = ["anchor", "doc_id", "first", "more", "state"]
+
+
+def _met(part: pa.Table) -> pa.Table:
+    """Of the anchors of one part those that several documents share, one row per document."""
+    anchor, doc, first, more, state = (np.concatenate([c.flatten().to_numpy() for c in part[name].chunks]) for name in _ANCHORS)
+    compared = state != _SHARED
+    known = np.isin(anchor, anchor[state == _WITNESS])
+    shared = ~compared | known & (state == _ALONE)
+    some = compared & ~known
+    shared[some] = _several(anchor[some], doc[some])
+    anchor, doc, first, more = (c[shared] for c in (anchor, doc, first, more))
+    order, begins = _groups(doc)
+    edges = pa.array(np.append(begins, len(order)), pa.int32())
+    return pa.table([pa.array(doc[order][begins]), *(pa.ListArray.from_arrays(edges, pa.array(c[order])) for c in (anchor, first, more))],
+                    ["doc_id", "anchor", "first", "more"])
+
+
+def _bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode(), np.uint8)
 
 
 def _stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each shared stretch of each document."""
+    """The bytes of each shared stretch of each document, with a digest that stands for them."""
     for batch in batches:
-        for doc, text, stretches in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, text, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             data = text.encode()
-            for part in range(0, len(stretches), 50_000):
-                some = stretches[part:part + 50_000]
+            anchor, first, more = (parts.values.field(name).flatten().to_numpy() for name in ("anchor", "first", "more"))
+            for at in range(0, len(anchor), 50_000):
+                begins = first[at:at + 50_000]
+                found = [data[b:e] for b, e in zip(begins.tolist(), (begins + more[at:at + 50_000] + DEPTH).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * len(some), pa.int64()), pa.array([s["anchor"] for s in some], pa.int64()),
-                     pa.array([s["first"] for s in some], pa.int32()),
-                     pa.array([data[s["first"]:s["last"] + DEPTH] for s in some], pa.binary()),
-                     pa.array([s["crowded"] for s in some], pa.bool_())],
-                    ["doc_id", "anchor", "first", "bytes", "crowded"])
+                    [pa.array(np.full(len(found), doc)), pa.array(anchor[at:at + 50_000]), pa.array(begins),
+                     pa.array([xxhash.xxh3_128_digest(b) for b in found], pa.binary()), pa.array(found, pa.binary())],
+                    ["doc_id", "anchor", "first", "digest", "bytes"])
 
 
 def _first_owners(stretches: list[bytes], owners: np.ndarray) -> pa.Array:
@@ -99,7 +158,7 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(table):
             found = _first_owners(table["bytes"].to_pylist(), table["owner"].to_numpy())
-            yield from pa.table([table["anchor"], table["bytes"], found], ["anchor", "bytes", "owners"]).to_batches(20_000)
+            yield from pa.table([table["digest"], found], ["digest", "owners"]).to_batches(20_000)
 
     for batch in batches:
         held.append(pa.Table.from_batches([batch]))
@@ -113,18 +172,35 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from out(pa.concat_tables(held))
 
 
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where strings begin that an earlier document has, as runs of neighbouring places."""
+    for batch in batches:
+        owners = batch.column(2)
+        edges = owners.offsets.to_numpy()
+        sizes = np.diff(edges)
+        row = np.repeat(np.arange(len(batch)), sizes)
+        owner = owners.values.to_numpy()[edges[0]:edges[-1]]
+        place = np.arange(len(owner)) - np.repeat(edges[:-1] - edges[0], sizes)
+        again = np.flatnonzero(owner < batch.column(0).to_numpy()[row])
+        begins = np.append(True, (np.diff(again) > 1) | (np.diff(row[again]) > 0))[:len(again)]
+        ends = np.append(begins[1:], True)[:len(again)]
+        start = batch.column(1).to_numpy()[row[again]] + place[again]
+        yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[again[begins]]]), pa.array(start[begins].astype(np.int32)),
+                                          pa.array(start[ends].astype(np.int32))], ["doc_id", "begin", "end"])
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc, text, starts in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             data = _bytes(text)
             change = np.zeros(len(data) + 1, np.int32)
-            starts = np.array(starts or [], np.int64)
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + DEPTH, -1)
+            if spans.is_valid:
+                np.add.at(change, spans.values.field("begin").to_numpy(), 1)
+                np.add.at(change, spans.values.field("end").to_numpy() + DEPTH, -1)
             gone = np.cumsum(change[:-1]) > 0
-            spans = int((gone & ~np.append(False, gone[:-1])[:len(gone)]).sum())
-            rows.append((doc, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+            runs = int((gone & ~np.append(False, gone[:-1])[:len(gone)]).sum())
+            rows.append((doc, len(data), int(gone.sum()), runs, data[~gone].tobytes()))
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))], _KEPT)
 
@@ -132,6 +208,34 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _KEPT = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
 
 
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """``doc_id, anchor, first, digest, bytes`` of every stretch around an anchor that several documents have."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    dealt = texts.mapInArrow(lambda batches: _dealt(batches, parts), "part int, anchor array<bigint>, doc_id array<bigint>, first array<int>, "
+                             "more array<tinyint>, state array<tinyint>")
+    met = dealt.groupBy("part").applyInArrow(lambda part: _met(part), "doc_id bigint, anchor array<bigint>, first array<int>, more array<tinyint>")
+    stretches = met.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "more")).alias("stretches"))
+    return texts.join(stretches, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
+        _stretched, "doc_id bigint, anchor bigint, first int, digest binary, bytes binary")
+
+
+def first_owners(stretches: DataFrame) -> DataFrame:
+    """``digest, owners``: for each string of each of some different stretches the smallest document that has it.
+
+    ``stretches`` has ``anchor, digest, bytes`` and the smallest ``owner`` of each.
+    """
+    crowded = stretches.groupBy("anchor").count().where(F.col("count") > CROWDED)
+    placed = stretches.join(crowded, "anchor", "left_anti").select("anchor", "digest", "bytes", "owner")
+    owners = placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted, "digest binary, owners array<bigint>")
+    strings = stretches.join(crowded, "anchor", "left_semi").select(
+        "digest", "bytes", "owner", F.explode(F.sequence(F.lit(0), F.length("bytes") - DEPTH)).alias("k")).select(
+        "digest", "k", "owner", F.substring("bytes", F.col("k") + 1, F.lit(DEPTH)).alias("string"))
+    least = strings.groupBy("string").agg(F.min("owner").alias("least"))
+    again = strings.join(least, "string").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("k", "least"))).alias("found"))
+    return owners.unionByName(again.select("digest", F.col("found.least").alias("owners")))
+
+
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text without what a document of smaller id has too.
 
@@ -143,28 +247,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc_id is not null")
-    schema = "doc_id bigint, anchor bigint, first int, last int"
-    texts.mapInArrow(_anchored, schema).write.option("compression", "zstd").parquet(f"{folder}/anchors")
-    found = spark.read.schema(schema).parquet(f"{folder}/anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.count("*") > CROWDED).alias("crowded")).where(
-        "a < b").select("anchor", "crowded")
-    stretches = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last", "crowded")).alias("stretches"))
-    schema = "doc_id bigint, anchor bigint, first int, bytes binary, crowded boolean"
-    texts.join(stretches.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "stretches").mapInArrow(
-        _stretched, schema).write.option("compression", "zstd").parquet(f"{folder}/stretches")
-    stretches = spark.read.schema(schema).parquet(f"{folder}/stretches")
-    placed, crowded = stretches.where("not crowded"), stretches.where("crowded")
-
+    shared_stretches(texts).write.option("compression", "zstd").parquet(f"{folder}/stretches")
+    placed = spark.read.parquet(f"{folder}/stretches")
     # The same stretch in many documents is sorted once.
-    distinct = placed.groupBy("anchor", "bytes").agg(F.min("doc_id").alias("owner"))
-    owners = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sorted, "anchor bigint, bytes binary, owners array<bigint>")
-    repeated = placed.join(owners, ["anchor", "bytes"]).select("doc_id", F.filter(F.transform(
-        "owners", lambda owner, k: F.when(owner < F.col("doc_id"), F.col("first") + k)), lambda s: s.isNotNull()).alias("starts"))
-    strings = crowded.select("doc_id", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - DEPTH)).alias("k")).select(
-        "doc_id", (F.col("first") + F.col("k")).alias("start"), F.substring("bytes", F.col("k") + 1, F.lit(DEPTH)).alias("string"))
-    again = strings.join(strings.groupBy("string").agg(F.min("doc_id").alias("owner")), "string").where(
-        "owner < doc_id").select("doc_id", F.array("start").alias("starts"))
-    starts = repeated.where(F.size("starts") > 0).unionByName(again).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return texts.join(starts.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    placed.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.any_value("anchor").alias("anchor"), F.any_value("bytes").alias("bytes")).write.option(
+        "compression", "zstd").parquet(f"{folder}/different")
+    owners = first_owners(spark.read.parquet(f"{folder}/different"))
+    spans = placed.select("doc_id", "first", "digest").join(owners, "digest").select("doc_id", "first", "owners").mapInArrow(
+        _spans, "doc_id bigint, begin int, end int")
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -62,16 +62,17 @@ def test_small_shards(monkeypatch):
     pick = random.Random(1)
     text = "".join(pick.choices("ab", k=700)).encode()
     rows = sorted((k // 3, text[(b := pick.randrange(600)):b + pick.randint(50, 76)], pick.randrange(99)) for k in range(300))
-    batches = pa.table(list(map(list, zip(*rows))), ["anchor", "bytes", "owner"]).to_batches(7)
+    batches = pa.table([*map(list, zip(*rows)), [b"%d" % k for k in range(300)]], ["anchor", "bytes", "owner", "digest"]).to_batches(7)
     whole = pa.Table.from_batches(repeats._sorted(iter(batches))).to_pylist()
-    assert len(whole) == len(rows) and all(len(r["owners"]) == len(r["bytes"]) - 49 for r in whole)
+    assert len(whole) == len(rows) and all(len(r["owners"]) == len(rows[int(r["digest"])][1]) - 49 for r in whole)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 500)
     small = pa.Table.from_batches(repeats._sorted(iter(batches))).to_pylist()
     assert len(small) == len(rows)
     # Within one anchor nothing may be missed, whatever the size of a shard.
     for r in small:
+        anchor, stretch, _ = rows[int(r["digest"])]
         for k, owner in enumerate(r["owners"]):
-            assert owner <= min(o for a, b, o in rows if a == r["anchor"] and r["bytes"][k:k + 50] in b)
+            assert owner <= min(o for a, b, o in rows if a == anchor and stretch[k:k + 50] in b)
 
 
 def test_empty_and_odd_rows(spark):
