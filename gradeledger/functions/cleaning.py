@@ -6,6 +6,9 @@ text column and returns a typed column, NULL where the value cannot be read.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,11 +52,23 @@ def to_decimal(x: Column, precision: int, scale: int, k: Column | None = None) -
 
 
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
-_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# English day names accepted in front of an RFC-style date.
-_RFC = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{1,2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
+
+#: Date formats of texts without a 'T', in Spark's pattern letters; the month comes first in dates with slashes.
+DATE_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "EEE, d MMM yyyy HH:mm:ss")
+
+_FIELDS = {"M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}",
+           "mm": "[0-9]{2}", "ss": "[0-9]{2}", "yyyy": "[0-9]{4}", "MMM": "[A-Z][a-z]{2}", "EEE": "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"}
+
+
+def _in_format(text: Column, date_format: str) -> tuple[Column, Column]:
+    """Whether a text has exactly this format, and the time it gives; a leading name of a day is not compared with the date."""
+    parts = re.split("([A-Za-z]+)", date_format)
+    if unknown := {p for p in parts[1::2] if p not in _FIELDS}:
+        raise ValueError(f"date format {date_format!r} has unknown fields: {', '.join(sorted(unknown))}")
+    exact = "".join(_FIELDS[p] if k % 2 else re.escape(p) for k, p in enumerate(parts))
+    without_day = re.sub(r"^EEE\W*", "", date_format)
+    read = text if without_day == date_format else F.regexp_replace(text, r"^[A-Za-z]+\W*", "")
+    return text.rlike(rf"^{exact}\z"), F.try_to_timestamp(read, F.lit(without_day)).cast("timestamp_ntz")
 
 
 def round_to_second(ts: Column) -> Column:
@@ -64,24 +79,19 @@ def round_to_second(ts: Column) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), adjust.cast("decimal(18,6)"))
 
 
-def to_timestamp(x: Column, k: Column | None = None) -> Column:
+def to_timestamp(x: Column, k: Column | None = None, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Parse a raw sale time into wall-clock TIMESTAMP_NTZ.
 
     Only JSON strings are read.  Text holding an upper-case 'T' must be ISO
-    8601 (offset dropped, wall clock kept); other text must be
-    'M/D/YYYY H:MM', 'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DD' or
-    'Www, DD Mon YYYY HH:MM:SS'.  Rounded to the nearest second.
+    8601 (offset dropped, wall clock kept); other text must match one of
+    ``formats`` exactly, the first that fits.  A date without a time is
+    midnight.  Rounded to the nearest second.
     """
     s = json.as_text(x, k)
     iso_local = F.regexp_replace(s, r"(Z|[+-][0-9]{2}:[0-9]{2})$", "")
-    parsed = (
-        F.when(s.contains("T"), F.when(s.rlike(_ISO), iso_local.try_cast("timestamp_ntz")))
-        .when(s.rlike(_US), F.try_to_timestamp(s, F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz"))
-        .when(s.rlike(_SQL), s.try_cast("timestamp_ntz"))
-        .when(s.rlike(_DAY), s.try_cast("timestamp_ntz"))
-        .when(s.rlike(_RFC), F.try_to_timestamp(
-            F.regexp_extract(s, _RFC, 2), F.lit("d MMM yyyy HH:mm:ss")).cast("timestamp_ntz"))
-    )
+    parsed = F.when(s.contains("T"), F.when(s.rlike(_ISO), iso_local.try_cast("timestamp_ntz")))
+    for fits, time in (_in_format(s, date_format) for date_format in formats):
+        parsed = parsed.when(fits, time)
     return round_to_second(parsed)
 
 

@@ -20,7 +20,7 @@ SPECIAL_GRADES = {
     "perfect": ("perfect", "10.0"),
 }
 
-_NUMERIC = r"^g([0-9]+)(_([0-9]+))?$"
+_NUMERIC = r"^g([0-9]+)(_([0-9]+))?\z"
 
 
 def grade_type(key: Column) -> Column:

@@ -90,10 +90,14 @@ def conform(hits: DataFrame) -> DataFrame:
     return staged.select(*extra, *[values[f.name].cast(f.dataType).alias(f.name) for f in loaded])
 
 
+def with_reject_reason(hits: DataFrame) -> DataFrame:
+    """Adds ``reason``: why a hit has no usable item id ('absent', 'null', 'empty'), NULL if it has one."""
+    return hits.withColumn("reason", json.keyless_reason(field("itemId")))
+
+
 def key_quarantine(hits: DataFrame) -> DataFrame:
-    """Hits without a usable item id, with the reason ('absent', 'null', 'empty')."""
-    reason = json.keyless_reason(field("itemId"))
-    return hits.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    """Hits without a usable item id, with the reason."""
+    return with_reject_reason(hits).where(F.col("reason").isNotNull())
 
 
 def field_profile(hits: DataFrame) -> DataFrame:

@@ -31,13 +31,8 @@ def distinct_stored_keys(stored: DataFrame) -> DataFrame:
     return stored_keys(stored).distinct()
 
 
-def query_totals(best: DataFrame) -> DataFrame:
-    """Page-0 stated total per query: (query_idx, total_hits)."""
-    return best.where(F.col("page") == 0).select("query_idx", P.total_hits(F.col("doc")).alias("total_hits"))
-
-
-def gate(watchlist: DataFrame, best: DataFrame, stored: DataFrame, ignore_accents: bool = False) -> DataFrame:
-    """The count gate for every keyed query with a page 0.
+def gate(watchlist: DataFrame, index: DataFrame, stored: DataFrame, ignore_accents: bool = False) -> DataFrame:
+    """The count gate for every keyed query with a page 0 in the page index.
 
     Stored rows belong to a query if their key is the same, whatever its case;
     with ``ignore_accents`` also whatever its accents.
@@ -46,7 +41,7 @@ def gate(watchlist: DataFrame, best: DataFrame, stored: DataFrame, ignore_accent
     """
     queries = P.keyed_queries(watchlist)
     counts = stored_counts(stored)
-    with_total = queries.join(query_totals(best), "query_idx")
+    with_total = queries.join(index.where(F.col("page") == 0).select("query_idx", "total_hits"), "query_idx")
     fold = F.lower("query_key")
     if ignore_accents:
         counts = counts.select(fold_accents(F.col("fold")).alias("fold"), "stored_count").groupBy("fold").agg(
@@ -61,13 +56,13 @@ def gate(watchlist: DataFrame, best: DataFrame, stored: DataFrame, ignore_accent
     )
 
 
-def scanned_hits(best: DataFrame, queries: DataFrame, page_size: int) -> DataFrame:
-    """Hits on kept pages of ``queries`` with item keys.
+def scanned_hits(index: DataFrame, queries: DataFrame, page_size: int) -> DataFrame:
+    """Hits on kept pages of ``queries`` with item keys, from a page index with bodies.
 
     Columns: query_idx, page, pos, seq, url, fetched_at, hit, item_id, key,
     plus the columns of ``queries``.
     """
-    kept = P.kept_pages(best, queries, page_size)
+    kept = P.kept_pages(index, queries)
     keep = ["query_idx", "page", "url", "fetched_at"] + [c for c in queries.columns if c != "query_idx"]
     return P.with_item_key(P.explode_hits(kept, keep, page_size))
 
@@ -159,7 +154,8 @@ def newest_first_pages(stored: DataFrame, page_size: int = 50) -> DataFrame:
     order = [F.col("search_query"), F.col("date").desc_nulls_last(), F.col("itemId")]
     indexed = with_row_index(stored.select("search_query", "itemId", "date"), order, "idx")
     starts = indexed.groupBy("search_query").agg(F.min("idx").alias("start"))
-    ranked = indexed.join(starts, "search_query").withColumn("r", F.col("idx") - F.col("start"))
+    ranked = indexed.join(starts.withColumnRenamed("search_query", "_query"), F.col("search_query").eqNullSafe(F.col("_query")))
+    ranked = ranked.withColumn("r", F.col("idx") - F.col("start"))
     return ranked.select(
         "search_query", "itemId",
         F.floor(F.col("r") / page_size).cast("int").alias("page"),

@@ -119,19 +119,44 @@ def with_item_key(hits: DataFrame) -> DataFrame:
     return hits.withColumn("item_id", item_id).withColumn("key", F.lower(F.col("item_id")))
 
 
+def with_page_stats(landings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Adds a landing's hit count ``n_hits``, stated total ``total_hits`` and ``terminal``: why a scan ends there."""
+    n_hits = F.coalesce(F.size(F.filter(hits_array(F.col("doc")), lambda hit: json.is_object(hit))), F.lit(0))
+    counted = landings.withColumns({"n_hits": n_hits, "total_hits": total_hits(F.col("doc"))})
+    bound = F.ceil(F.col("total_hits") / F.lit(page_size))
+    return counted.withColumn("terminal", F.when(F.col("n_hits") == 0, F.lit("empty"))
+                              .when(F.col("n_hits") < page_size, F.lit("short"))
+                              .when(F.col("page") >= bound, F.lit("bound")))
+
+
 def page_stats(best: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per usable page: hit count, stated total and whether the page ends the scan."""
-    n_hits = F.coalesce(F.size(F.filter(hits_array(F.col("doc")), lambda hit: json.is_object(hit))), F.lit(0))
-    total = total_hits(F.col("doc"))
-    bound = F.ceil(total / F.lit(page_size))
-    return best.select(
-        "query_idx", "page",
-        n_hits.alias("n_hits"),
-        total.alias("total_hits"),
-        F.when(n_hits == 0, F.lit("empty"))
-        .when(n_hits < page_size, F.lit("short"))
-        .when(F.col("page") >= bound, F.lit("bound")).alias("terminal"),
-    )
+    return with_page_stats(best, page_size).select("query_idx", "page", "n_hits", "total_hits", "terminal")
+
+
+def page_index(pages: DataFrame, page_size: int = PAGE_SIZE, bodies: bool = False) -> DataFrame:
+    """One row per page with a usable landing: its earliest landing (ties: smaller body), hit count, total and scan end.
+
+    Columns: query_idx, page, query, url, fetched_at, n_hits, total_hits,
+    terminal and, with ``bodies``, the parsed body ``doc``.  Jobs that look at
+    pages in several ways write this table once and read it instead of the
+    landings; a column store then gives them the counts without the bodies.
+    """
+    columns = ["query", "url", "fetched_at", "n_hits", "total_hits", "terminal"] + ["doc"] * bodies
+    landings = with_page_stats(usable_landings(pages), page_size)
+    first = landings.groupBy("query_idx", "page").agg(F.min_by(F.struct(*columns), F.struct("fetched_at", "body")).alias("w"))
+    return first.select("query_idx", "page", "w.*")
+
+
+#: Queries whose ids are sent to every task: at 8 bytes each, some megabytes.
+SENT_QUERIES = 500_000
+
+
+def of_queries(pages: DataFrame, queries: DataFrame) -> DataFrame:
+    """The landings of some queries; others are dropped before anything is shuffled, unless the queries are very many."""
+    wanted = queries.select("query_idx").distinct()
+    few = wanted.limit(SENT_QUERIES + 1).count() <= SENT_QUERIES
+    return pages.join(F.broadcast(wanted) if few else wanted, "query_idx", "left_semi")
 
 
 def _first_gap(stats: DataFrame) -> DataFrame:
@@ -163,26 +188,24 @@ def scan_stops(stats: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(best: DataFrame, queries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Usable pages 0..stop of the given queries (only queries with a page 0 keep any).
+def kept_pages(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Pages 0..stop of the given queries in a page index (only queries with a page 0 keep any).
 
     ``queries`` needs a ``query_idx`` column; its other columns are carried.
     """
-    stats = page_stats(best, page_size)
-    stops = scan_stops(stats)
-    pages = best.join(stops, "query_idx").where(F.col("page") <= F.col("stop_page"))
+    stops = scan_stops(index.select("query_idx", "page", "terminal"))
+    pages = index.join(stops, "query_idx").where(F.col("page") <= F.col("stop_page"))
     return pages.join(queries, "query_idx")
 
 
-def page_cutoff(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def page_cutoff(index: DataFrame, pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per keyed query: the page that ends its scan, why, and the hits kept before it.
 
+    ``index`` is the page index of the landings ``pages``.
     Columns: query_idx, stop_page, reason ('failed', 'missing', 'empty',
     'short', 'bound'), hits_kept.
     """
-    best = best_landings(pages)
-    stats = page_stats(best, page_size)
-    stops = scan_stops(stats)
+    stops = scan_stops(index.select("query_idx", "page", "terminal"))
     queries = keyed_queries(watchlist).select("query_idx")
     q = queries.join(stops, "query_idx", "left").select(
         "query_idx",
@@ -193,12 +216,9 @@ def page_cutoff(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SI
     with_landed = q.join(
         landed, (q.query_idx == landed.query_idx) & (q.stop_page == landed.page), "left"
     ).select(q.query_idx, q.stop_page, q.stop_kind, F.coalesce(landed.landed, F.lit(False)).alias("landed"))
-    hits = explode_hits(best, ["query_idx", "page"], page_size).groupBy("query_idx", "page").agg(
-        F.count("*").alias("n")
-    )
     # Pages behind the stop count nothing, but must not take their query out of the result.
-    kept = with_landed.join(hits, "query_idx", "left").withColumn(
-        "n", F.when(F.col("page") <= F.col("stop_page"), F.col("n")))
+    kept = with_landed.join(index.select("query_idx", "page", "n_hits"), "query_idx", "left").withColumn(
+        "n", F.when(F.col("page") <= F.col("stop_page"), F.col("n_hits")))
     reason = F.when(
         F.col("stop_kind") == "gap", F.when(F.col("landed"), F.lit("failed")).otherwise(F.lit("missing"))
     ).otherwise(F.col("stop_kind"))
@@ -207,6 +227,10 @@ def page_cutoff(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SI
     ).select("query_idx", F.col("stop_page").cast("int").alias("stop_page"), "reason", "hits_kept")
 
 
+#: Pages that one request plan may hold for one query; a larger total can only be a mistake of the service.
+MOST_PAGES = 10_000_000
+
+
 def page_url(base_url: str, query: Column, page: Column, page_size: int = PAGE_SIZE) -> Column:
     """Request URL of a result page; the query is percent-encoded and page 0 has no ``page`` parameter."""
     return F.concat(
@@ -216,18 +240,28 @@ def page_url(base_url: str, query: Column, page: Column, page_size: int = PAGE_S
     )
 
 
+def _planned_totals(pages: DataFrame, watchlist: DataFrame, page_size: int) -> DataFrame:
+    """Keyed queries with a page 0, its stated total and the last page that this implies."""
+    totals = page_index(pages.where(F.col("page") == 0), page_size).select("query_idx", "total_hits")
+    last = F.greatest(F.ceil(F.col("total_hits") / F.lit(page_size)), F.lit(0))
+    return keyed_queries(watchlist).join(totals, "query_idx").withColumn("last", last)
+
+
 def page_requests(pages: DataFrame, watchlist: DataFrame, base_url: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Plan every result-page request of each keyed query from its page-0 total.
 
     Pages 0..ceil(total / page_size), inclusive (page 0 only when the total
     is 0 or less).  ``base_url`` is the search endpoint with its fixed leading
-    parameters, e.g. ``https://host/search?index=archive``.
+    parameters, e.g. ``https://host/search?index=archive``.  Of the queries in
+    :func:`absurd_totals` only page 0 is planned.
     """
-    best0 = best_landings(pages.where(F.col("page") == 0))
-    totals = best0.select("query_idx", total_hits(F.col("doc")).alias("total_hits"))
-    queries = keyed_queries(watchlist).join(totals, "query_idx")
-    # A total beyond any real list plans page 0 alone, instead of failing every query's plan.
-    last = F.coalesce(F.greatest(F.ceil(F.col("total_hits") / F.lit(page_size)), F.lit(0)).try_cast("int"), F.lit(0))
+    queries = _planned_totals(pages, watchlist, page_size)
+    last = F.when(F.col("last") < MOST_PAGES, F.col("last")).otherwise(0).cast("int")
     planned = queries.select("query_idx", "query", F.explode(F.sequence(F.lit(0), last)).alias("page"))
     url = page_url(base_url, F.col("query"), F.col("page"), page_size)
     return planned.select("query_idx", "page", url.alias("url"))
+
+
+def absurd_totals(pages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Keyed queries whose stated total asks for ``MOST_PAGES`` pages and more: (query_idx, query, total_hits)."""
+    return _planned_totals(pages, watchlist, page_size).where(F.col("last") >= MOST_PAGES).select("query_idx", "query", "total_hits")

@@ -64,14 +64,17 @@ def entries(docs: DataFrame, keep: list[str]) -> DataFrame:
     Adds ``payload_id`` (the payload's gemrate_id: absent '', JSON null
     NULL), ``description`` and ``grading_company``.
     """
-    parsed = docs.select(*keep, parse_doc(F.col("body")).alias("doc"))
+    # Only where some text begins with a brace must an object be told from a text that looks like one.
+    elements = F.try_variant_get(json.parse(F.col("body")), "$.population_data", "array<variant>")
+    texts = F.when(F.col("body").rlike(r'"\s*\{'), F.transform(elements, lambda x: ~json.is_object(x)))
+    parsed = docs.select(*keep, parse_doc(F.col("body")).alias("doc"), texts.alias("_texts"))
     exploded = parsed.select(
         *keep,
         json.text_or_blank(F.col("doc.gemrate_id")).alias("payload_id"),
         json.text_or_blank(F.col("doc.description")).alias("description"),
-        F.posexplode(F.col("doc.population_data")).alias("e", "_text"),
-    ).where(F.col("_text").startswith("{"))
-    exploded = exploded.withColumn("entry", F.from_json("_text", ENTRY_SCHEMA)).drop("_text")
+        "_texts", F.posexplode(F.col("doc.population_data")).alias("e", "_text"),
+    ).where(F.col("_text").startswith("{") & ~F.coalesce(F.get("_texts", F.col("e")), F.lit(False)))
+    exploded = exploded.withColumn("entry", F.from_json("_text", ENTRY_SCHEMA)).drop("_text", "_texts")
     raw_grader = json.as_text(F.col("entry.grader"))
     return exploded.withColumn("raw_grader", raw_grader) \
         .withColumn("grading_company", grading_company(raw_grader))

@@ -25,12 +25,9 @@ from gradeledger.plans.population_jobs import REFRESH_RUN_TIME, add_missing_card
 from gradeledger.plans.sales_jobs import LANDING_RUN_TIME
 from gradeledger.session import configure, run_folder
 from gradeledger.sources import tables
-from gradeledger.sources.fetch import Fetch, population_requests, recorded
+from gradeledger.sources.fetch import POPULATION_URL, SEARCH_URL, Fetch, population_requests, recorded
 from gradeledger.sources.sales_table import sales_table_over, write_parquet
 
-SEARCH_URL = "https://search.salesfeed.test/search?index=archive"
-POPULATION_URL = "https://api.gradecount.test/population/"
-
 _PAGE_COLUMNS = schemas.SEARCH_PAGES.names
 
 

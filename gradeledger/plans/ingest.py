@@ -22,7 +22,6 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,25 +91,32 @@ def audit_columns(rows: DataFrame, max_serial, run_time: dt.datetime, order: lis
         .withColumn("created_at", ts).withColumn("updated_at", ts).drop("_rank")
 
 
-def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame,
-                   daily: bool, page_size: int = PAGE_SIZE,
-                   best: DataFrame | None = None, force: bool = False,
-                   ignore_accents: bool = False) -> tuple[DataFrame, DataFrame]:
+def count_gate(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, page_size: int = PAGE_SIZE,
+               force: bool = False, ignore_accents: bool = False) -> DataFrame:
+    """The count gate over keyed queries, judged from their first pages alone.
+
+    ``force`` treats every query with a page 0 as stale: the count gate
+    compares counts only, so overlapping searches or equal counts can hide
+    unseen sales.  ``ignore_accents`` lets stored keys match whatever their
+    accents.
+    """
+    gate = I.gate(watchlist, P.page_index(pages.where(F.col("page") == 0), page_size), stored, ignore_accents)
+    return gate.withColumn("stale", F.lit(True)) if force else gate
+
+
+def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, daily: bool, folder: str,
+                   page_size: int = PAGE_SIZE, force: bool = False, ignore_accents: bool = False) -> tuple[DataFrame, DataFrame]:
     """The gate over keyed queries and the candidate hits of the stale ones.
 
     Candidates are the hits on kept pages of stale queries; for the daily
-    update only those before the query's first hit with a stored key.
-    ``best`` may pass in already de-duplicated pages.  ``force`` treats
-    every query with a page 0 as stale: the count gate compares counts only,
-    so overlapping searches or equal counts can hide unseen sales.
-    ``ignore_accents`` lets stored keys match whatever their accents.
+    update only those before the query's first hit with a stored key.  The gate
+    is judged first, so that only stale queries' bodies are read and shuffled;
+    gate and page index are written to ``folder`` once and read from there.
     """
-    best = P.best_landings(pages) if best is None else best
-    gate = I.gate(watchlist, best, stored, ignore_accents)
-    if force:
-        gate = gate.withColumn("stale", F.lit(True))
+    gate = write_parquet(count_gate(watchlist, pages, stored, page_size, force, ignore_accents), os.path.join(folder, "gate"), "overwrite")
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
-    cand = I.scanned_hits(best, stale, page_size)
+    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=True), os.path.join(folder, "page_index"), "overwrite")
+    cand = I.scanned_hits(index, stale, page_size)
     if daily:
         cand = I.take_until_known(cand, stored)
     return gate, cand
@@ -130,14 +136,8 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     if path_exists(spark, run.part(STAGED_MARKER)):
         return run
     stored = sales.read()
-    # The de-duplicated pages feed both the gate and the candidates; keep
-    # them for the two writes instead of parsing the landings twice.
-    best = P.best_landings(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    gate, cand = candidate_hits(watchlist, pages, stored, daily, page_size, best=best, force=force,
-                                ignore_accents=ignore_accents)
-    gate = write_parquet(gate, run.gate, "overwrite")
+    gate, cand = candidate_hits(watchlist, pages, stored, daily, run.run_dir, page_size, force, ignore_accents)
     cand = write_parquet(cand, run.candidates, "overwrite")
-    best.unpersist()
 
     winners = I.appended(cand, stored, ORDER)
     # Staged before numbering: the range partitioner samples its input, and
@@ -246,7 +246,7 @@ def ingest(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: S
            ignore_accents: bool = False) -> IngestRun:
     """Stage, commit and summarise one backfill (``daily=False``) or daily update.
 
-    ``force`` skips the count gate (see :func:`candidate_hits`), which lets a
+    ``force`` skips the count gate (see :func:`count_gate`), which lets a
     backfill repair queries left incomplete by failed pages.  With
     ``ignore_accents`` the gate counts stored rows whatever their key's accents.
     """

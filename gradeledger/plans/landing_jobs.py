@@ -7,6 +7,8 @@ Each function takes ``(spark, data_dir)`` where ``data_dir`` holds
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gradeledger.operators import hits as H
 from gradeledger.operators import pages as P
 from gradeledger.session import configure, run_folder
 from gradeledger.sources import tables
+from gradeledger.sources.fetch import SEARCH_URL
 from gradeledger.sources.sales_table import write_parquet
 
 
@@ -51,10 +54,10 @@ def clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sale dates parsed into wall-clock timestamps, NULL when unreadable."""
+def clean_timestamps(spark: SparkSession, data_dir: str, formats: Sequence[str] = cleaning.DATE_FORMATS) -> DataFrame:
+    """Raw sale dates parsed into wall-clock timestamps, NULL when unreadable; ``formats`` lists those of texts without a 'T'."""
     h = _page_hits(spark, data_dir, ["date"])
-    return h.select("query_idx", "page", "pos", cleaning.to_timestamp(_v("date"), _k("date")).alias("date"))
+    return h.select("query_idx", "page", "pos", cleaning.to_timestamp(_v("date"), _k("date"), formats).alias("date"))
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,30 +134,26 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyed query: the page that ends its scan, why, and the hits kept."""
-    return P.page_cutoff(_pages(spark, data_dir), tables.watchlist(spark, data_dir))
+    pages = _pages(spark, data_dir)
+    index = write_parquet(P.page_index(pages), run_folder(spark, "page-index"))
+    return P.page_cutoff(index, pages, tables.watchlist(spark, data_dir))
 
 
 def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result-page request of each keyed query, planned from its page-0 total.
 
-    The search endpoint is taken from each query's landed page-0 URL (the
-    part before its ``&query=`` parameter), so replanned URLs address the
-    same service.
+    Queries whose stated total can only be a mistake are written to a report
+    of their own; of these only page 0 is planned.
     """
-    pages = _pages(spark, data_dir)
-    watchlist = tables.watchlist(spark, data_dir)
-    planned = P.page_requests(pages, watchlist, base_url="")
-    base = P.best_landings(pages.where(F.col("page") == 0)).select(
-        "query_idx", F.regexp_extract("url", r"^(.*?)&query=", 1).alias("base"))
-    return planned.join(base, "query_idx").select(
-        "query_idx", "page", F.concat(F.col("base"), F.col("url")).alias("url"))
+    pages, watchlist = _pages(spark, data_dir), tables.watchlist(spark, data_dir)
+    write_parquet(P.absurd_totals(pages, watchlist), run_folder(spark, "absurd-totals"))
+    return P.page_requests(pages, watchlist, SEARCH_URL)
 
 
 def source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed watchlist row's total as stated on page 0; -1 when page 0 never landed usable."""
     pages = _pages(spark, data_dir)
-    best0 = P.best_landings(pages.where(F.col("page") == 0))
-    totals = best0.select("query_idx", P.total_hits(F.col("doc")).alias("total_hits"))
+    totals = P.page_index(pages.where(F.col("page") == 0)).select("query_idx", "total_hits")
     queries = P.keyed_queries(tables.watchlist(spark, data_dir))
     return queries.join(totals, "query_idx", "left").select(
         "query_idx", F.coalesce(F.col("total_hits"), F.lit(-1).cast("bigint")).alias("total_hits"))

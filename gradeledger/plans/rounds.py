@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger import PAGE_SIZE
 from gradeledger.operators import incremental as I
 from gradeledger.operators import pages as P
+from gradeledger.plans import ingest
 from gradeledger.session import configure, run_folder
 from gradeledger.sources import tables
 from gradeledger.sources.sales_table import write_parquet
@@ -35,10 +35,10 @@ def run_rounds(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, stor
     Returns the candidate hits read before each query's stop, with the
     round that read them (written under ``run_dir/rounds``).
     """
-    best = P.best_landings(pages)
-    gate = I.gate(watchlist, best, stored)
+    gate = write_parquet(ingest.count_gate(watchlist, pages, stored, page_size), os.path.join(run_dir, "gate"))
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
-    kept = P.kept_pages(best, stale, page_size).persist(StorageLevel.MEMORY_AND_DISK)
+    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=True), os.path.join(run_dir, "page_index"))
+    kept = P.kept_pages(index, stale)
     last_page = kept.groupBy("query_idx").agg(F.max("page").alias("last_page"))
     active = write_parquet(stale.join(last_page, "query_idx"), os.path.join(run_dir, "active-0"))
     keys = I.stored_keys(stored)
@@ -58,7 +58,6 @@ def run_rounds(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, stor
         active = write_parquet(active.join(stopped, "query_idx", "left_anti"),
                                os.path.join(run_dir, f"active-{r + 1}"))
         r += 1
-    kept.unpersist()
     path = os.path.join(run_dir, "rounds")
     if r == 0:
         return spark.createDataFrame([], "query_idx bigint, page int, pos int, seq bigint, item_id string, key string, round int")

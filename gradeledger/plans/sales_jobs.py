@@ -9,6 +9,7 @@ under the session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from gradeledger.operators import pages as P
 from gradeledger.plans import ingest
 from gradeledger.session import configure, run_folder
 from gradeledger.sources import tables
-from gradeledger.sources.sales_table import sales_table_over
+from gradeledger.sources.sales_table import sales_table_over, write_parquet
 
 # Load time stamped on rows appended from the landed tables: the day after
 # the landings, so that reruns over the same landings are reproducible.
@@ -94,7 +95,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill_outcomes(spark: SparkSession, data_dir: str):
     watchlist, pages, stored = _inputs(spark, data_dir)
-    gate, cand = ingest.candidate_hits(watchlist, pages, stored, daily=False)
+    gate, cand = ingest.candidate_hits(watchlist, pages, stored, False, run_folder(spark, "candidates"))
     winners = I.appended(cand, stored, ingest.ORDER)
     return watchlist, gate, ingest.per_query_outcomes(gate, cand, winners)
 
@@ -118,7 +119,7 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate keys and load times given to the sales a backfill appends."""
     watchlist, pages, stored = _inputs(spark, data_dir)
-    _, cand = ingest.candidate_hits(watchlist, pages, stored, daily=False)
+    _, cand = ingest.candidate_hits(watchlist, pages, stored, False, run_folder(spark, "candidates"))
     winners = I.appended(cand, stored, ingest.ORDER).select("item_id", "query_idx", "seq")
     max_serial = stored.agg(F.coalesce(F.max("serialNumber"), F.lit(0))).scalar()
     stamped = ingest.audit_columns(winners, max_serial, LANDING_RUN_TIME, ingest.ORDER)
@@ -132,7 +133,7 @@ def update_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched, inserted, duplicates and keyless errors; nothing is written.
     """
     watchlist, pages, stored = _inputs(spark, data_dir)
-    _, cand = ingest.candidate_hits(watchlist, pages, stored, daily=True)
+    _, cand = ingest.candidate_hits(watchlist, pages, stored, True, run_folder(spark, "candidates"))
     winners = I.appended(cand, stored, ingest.ORDER)
     per_query = I.outcome_counts(cand, winners, ["query_idx", "tier"])
     return per_query.groupBy("tier").agg(
@@ -147,7 +148,7 @@ def update_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen sales a backfill catches but the daily update misses (older than a stored sale)."""
     watchlist, pages, stored = _inputs(spark, data_dir)
-    _, cand = ingest.candidate_hits(watchlist, pages, stored, daily=False)
+    _, cand = ingest.candidate_hits(watchlist, pages, stored, False, run_folder(spark, "candidates"))
     back = I.appended(cand, stored, ingest.ORDER)
     daily = I.appended(I.take_until_known(cand, stored), stored, ingest.ORDER)
     return back.join(daily.select("key"), "key", "left_anti").select(
@@ -157,16 +158,15 @@ def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count gate: which keyed queries with a page 0 have fewer stored rows than their total."""
     watchlist, pages, stored = _inputs(spark, data_dir)
-    gate = I.gate(watchlist, P.best_landings(pages), stored)
+    gate = ingest.count_gate(watchlist, pages, stored)
     return gate.select("query_idx", "query_key", "total_hits", "stored_count", "stale")
 
 
 def accent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count gate with stored keys that match whatever their accents, and where that changes its decision."""
     watchlist, pages, stored = _inputs(spark, data_dir)
-    best = P.best_landings(pages)
-    plain = I.gate(watchlist, best, stored).select("query_idx", F.col("stale").alias("plain"))
-    return I.gate(watchlist, best, stored, ignore_accents=True).join(plain, "query_idx").select(
+    plain = ingest.count_gate(watchlist, pages, stored).select("query_idx", F.col("stale").alias("plain"))
+    return ingest.count_gate(watchlist, pages, stored, ignore_accents=True).join(plain, "query_idx").select(
         "query_idx", "stored_count", "total_hits", "stale", (F.col("stale") != F.col("plain")).alias("differs"))
 
 
@@ -191,28 +191,30 @@ def query_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                          "newest", "oldest")
 
 
-def _scan(spark: SparkSession, data_dir: str, all_queries: bool = True):
+def _page_index(spark: SparkSession, pages: DataFrame, bodies: bool = True) -> DataFrame:
+    """The page index, written to a run folder, so that the landings are read once."""
+    return write_parquet(P.page_index(pages, bodies=bodies), run_folder(spark, "page-index"))
+
+
+def _scan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored sales, and the hits on kept pages of every keyed query."""
     watchlist, pages, stored = _inputs(spark, data_dir)
-    best = P.best_landings(pages)
     queries = P.keyed_queries(watchlist).select("query_idx", "query_key", "tier")
-    return watchlist, best, stored, I.scanned_hits(best, queries, PAGE_SIZE)
+    return stored, I.scanned_hits(_page_index(spark, pages), queries, PAGE_SIZE)
 
 
 def paged_search_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit on the kept pages of every keyed query with a page 0, newest first; no gate."""
     watchlist, pages, _ = _inputs(spark, data_dir)
-    best = P.best_landings(pages)
     queries = P.keyed_queries(watchlist).select("query_idx")
-    kept = P.kept_pages(best, queries)
-    hits = P.explode_hits(kept.withColumn("total_hits", P.total_hits(F.col("doc"))),
-                          ["query_idx", "page", "total_hits"])
+    hits = P.explode_hits(P.kept_pages(_page_index(spark, pages), queries), ["query_idx", "page", "total_hits"])
     return hits.select("query_idx", "page", "pos", "seq",
                        json.text_or_number(json.get(F.col("hit"), "$.itemId")).alias("item_id"), "total_hits")
 
 
 def first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item key over scanned hits: the first hit in (query_idx, seq) and the copies."""
-    _, _, _, hits = _scan(spark, data_dir)
+    _, hits = _scan(spark, data_dir)
     keyed = hits.where(F.col("key").isNotNull()).select("key", "item_id", "query_idx", "page", "pos", "seq")
     won = I.first_wins(keyed, "key", ingest.ORDER)
     return won.select(F.col("key").alias("item_key"), "item_id", "query_idx", "page", "pos", "copies")
@@ -220,7 +222,7 @@ def first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_query_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that several watched queries return, the first query and where each is stored."""
-    _, _, stored, hits = _scan(spark, data_dir)
+    stored, hits = _scan(spark, data_dir)
     per_key = hits.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.countDistinct("query_idx").alias("queries"), F.min("query_idx").alias("first_query_idx"))
     multi = per_key.where(F.col("queries") >= 2)
@@ -231,10 +233,10 @@ def cross_query_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries the count gate calls up to date although their kept pages hold unseen sales."""
-    watchlist, best, stored, _ = _scan(spark, data_dir)
-    gate = I.gate(watchlist, best, stored)
-    closed = gate.where(~F.col("stale")).select("query_idx", "stored_count", "total_hits")
-    hits = I.scanned_hits(best, closed.select("query_idx"), PAGE_SIZE)
+    watchlist, pages, stored = _inputs(spark, data_dir)
+    index = _page_index(spark, pages)
+    closed = I.gate(watchlist, index, stored).where(~F.col("stale")).select("query_idx", "stored_count", "total_hits")
+    hits = I.scanned_hits(index, closed.select("query_idx"), PAGE_SIZE)
     unseen = I.new_hits(hits, stored).groupBy("query_idx").agg(F.countDistinct("key").alias("unseen"))
     return closed.join(unseen, "query_idx").select("query_idx", "stored_count", "total_hits", "unseen")
 
@@ -242,11 +244,9 @@ def gate_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed queries with a usable page 0 whose scan ended on a failed or missing page."""
     watchlist, pages, _ = _inputs(spark, data_dir)
-    cut = P.page_cutoff(pages, watchlist)
-    bad = cut.where(F.col("reason").isin("failed", "missing"))
-    best = P.best_landings(pages)
-    totals = I.query_totals(best)
-    return bad.join(totals, "query_idx").select(
+    index = _page_index(spark, pages, bodies=False)
+    bad = P.page_cutoff(index, pages, watchlist).where(F.col("reason").isin("failed", "missing"))
+    return bad.join(index.where(F.col("page") == 0).select("query_idx", "total_hits"), "query_idx").select(
         "query_idx", F.col("stop_page").alias("bad_page"),
         (F.col("reason") == "failed").alias("landed"), "total_hits", "hits_kept")
 
@@ -267,7 +267,7 @@ def new_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_until_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyed query, scanned hits strictly before the first hit whose key is stored."""
-    _, _, stored, hits = _scan(spark, data_dir)
+    stored, hits = _scan(spark, data_dir)
     head = I.take_until_known(hits, stored)
     return head.select("query_idx", "page", "pos", "item_id")
 
@@ -282,13 +282,22 @@ def case_variant_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id", "stored_item_id", "serialNumber")
 
 
+def split_by_key(hits: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Hits with a usable item id and the rejects with their reason, each written to a table of its own in ``folder``.
+
+    One pass writes both: the rows are split by partition.
+    """
+    judged = H.with_reject_reason(hits).withColumn("accepted", F.col("reason").isNull())
+    split = write_parquet(judged, os.path.join(folder, "hits"), partition_by=["accepted"])
+    return split.where("accepted").drop("accepted", "reason"), split.where("not accepted").drop("accepted")
+
+
 def key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits without a usable item id, with the reason; written to a quarantine table."""
+    """Hits without a usable item id, with the reason; the accepted hits go on in the table beside them."""
     _, pages, _ = _inputs(spark, data_dir)
     hits = P.explode_hits(P.best_landings(pages), ["query_idx", "page"])
-    rejects = H.key_quarantine(hits).select("query_idx", "page", "pos", "reason")
-    from gradeledger.sources.sales_table import write_parquet
-    return write_parquet(rejects, run_folder(spark, "key-quarantine"))
+    _, rejects = split_by_key(hits, run_folder(spark, "key-quarantine"))
+    return rejects.select("query_idx", "page", "pos", "reason")
 
 
 def newest_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:

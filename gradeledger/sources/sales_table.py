@@ -31,9 +31,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the written table read back (lineage cut)."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).partitionBy(*partition_by or []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

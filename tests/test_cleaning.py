@@ -41,7 +41,15 @@ def test_timestamps(spark):
     assert _values(spark, raws, cleaning.to_timestamp) == [
         dt.datetime(2024, 3, 1, 23, 30), dt.datetime(2024, 3, 1, 10, 0, 1), dt.datetime(2024, 3, 1, 10, 0),
         dt.datetime(2024, 5, 4, 10, 5), dt.datetime(2024, 3, 1, 10, 0), dt.datetime(2024, 3, 1),
-        dt.datetime(2024, 3, 4, 10, 0), None, None, None, None]
+        dt.datetime(2024, 3, 4, 10, 0), None, None, dt.datetime(2024, 3, 1), None]
+
+
+def test_timestamps_in_given_formats(spark):
+    raws = ['"2024.03.01"', '"Sat 02 Mar 2024"', '"03/01/2024"', '"2024-03-01T10:00:00Z"']
+    assert _values(spark, raws, lambda c: cleaning.to_timestamp(c, formats=["yyyy.MM.dd", "EEE dd MMM yyyy"])) == [
+        dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2), None, dt.datetime(2024, 3, 1, 10, 0)]
+    with pytest.raises(ValueError, match="QQ"):
+        cleaning.to_timestamp(F.lit(None), formats=["QQ yyyy"])
 
 
 def test_dates(spark):

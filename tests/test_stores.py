@@ -139,8 +139,8 @@ def test_forced_backfill_reaches_gate_closed_queries(spark):
     data_dir = scale_dir("sf0.01")
     watchlist, pages, stored = (tables.watchlist(spark, data_dir), tables.search_pages(spark, data_dir),
                                 tables.stored_sales(spark, data_dir))
-    gate, gated = ingest.candidate_hits(watchlist, pages, stored, daily=False)
-    _, forced = ingest.candidate_hits(watchlist, pages, stored, daily=False, force=True)
+    gate, gated = ingest.candidate_hits(watchlist, pages, stored, False, run_folder(spark, "gated"))
+    _, forced = ingest.candidate_hits(watchlist, pages, stored, False, run_folder(spark, "forced"), force=True)
     closed = gate.where("NOT stale").select("query_idx")
     assert forced.count() >= gated.count()
     assert forced.join(closed, "query_idx", "left_semi").count() > 0
