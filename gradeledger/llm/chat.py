@@ -24,7 +24,9 @@ def _message(turn: Column, viewer: Column, context: str) -> Column:
 
 
 def _head(message: Column) -> Column:
-    name = F.when(message["name"].isNotNull(), F.concat(F.lit(" name="), message["name"])).otherwise("")
+    """The line that opens a turn; white space and marks in a name become underscores here, and only here."""
+    plain = F.regexp_replace(message["name"], r"[\s<>|]+", "_")
+    name = F.when(message["name"].isNotNull(), F.concat(F.lit(" name="), plain)).otherwise("")
     return F.concat(F.lit("<|im_start|>"), message["role"], name, F.lit("\n"))
 
 
@@ -41,15 +43,16 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     stands at the head of every part, besides the part's own turns.  Turns are ordered by number
     (null last), then speaker and text; repeated rows are repeated turns.  A
     null or blank speaker is called ``unknown`` and is a participant like any
-    other; the ``context`` speaker is not.  A conversation of context alone
+    other; the ``context`` speaker is not.  Names that differ in more than outer
+    spaces are different participants.  A conversation of context alone
     has no row.  A null text is an empty turn.  Rows without a conversation id
     form one conversation.  Marks such as ``<|im_end|>`` inside a text lose
     their first bar, so that a text can't end its own turn.
     """
-    name = F.regexp_replace(F.trim(F.coalesce(F.col(speaker), F.lit(""))), r"[\s<>|]+", "_")
+    name = F.trim(F.coalesce(F.col(speaker), F.lit("")))
     clean = turns.select(
         F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"),
-        F.when(name == "", UNKNOWN).otherwise(name).alias("speaker"),
+        F.when(name.rlike(r"^\s*\z"), UNKNOWN).otherwise(name).alias("speaker"),
         F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(im_start|im_end)\|>", "<$1|>").alias("content"))
     order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("speaker"), F.col("content")]
     numbered = with_row_index(clean, order, "at")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from gradeledger.llm import chat
 
 #: Made-up turns of a test conversation.
@@ -28,6 +31,20 @@ def test_every_participant_becomes_the_assistant(spark):
         assert row.n_turns == len(row.messages) and viewer not in {m.name for m in row.messages}
 
 
+def test_equals_plain_rotation(spark):
+    """Made-up speakers, two of whom are written alike."""
+    pick = random.Random(8)
+    names = ["Ann B", "Ann_B", "ann b", "<x>", "é", "system", " Ann B "]
+    rows = [(conv, k, pick.choice(names), pick.choice(["hi", "", "a\nb"]), 0) for conv in range(30) for k in range(pick.randint(0, 9))]
+    want = {}
+    for conv in {r[0] for r in rows}:
+        said = [(r[2].strip(), r[3]) for r in rows if r[0] == conv]
+        for viewer in {s for s, _ in said} - {"system"}:
+            roles = ["assistant" if s == viewer else "system" if s == "system" else "user name=" + re.sub(r"[\s<>|]+", "_", s) for s, _ in said]
+            want[conv, 0, viewer] = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, (_, text) in zip(roles, said))
+    assert {key: r.rendered for key, r in rotated(spark, rows).items()} == want
+
+
 def test_long_and_repeated_turns_stay_whole(spark):
     rows = [(5, k // 2, "ab"[k % 2], str(k), 0) for k in range(50)] * 2
     got = rotated(spark, rows, turns_per_part=16)
