@@ -12,6 +12,8 @@ fetch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from gradeledger.plans.sales_jobs import LANDING_RUN_TIME
 from gradeledger.session import configure, run_folder
 from gradeledger.sources import tables
 from gradeledger.sources.fetch import POPULATION_URL, SEARCH_URL, Fetch, population_requests, recorded
-from gradeledger.sources.sales_table import sales_table_over, write_parquet
+from gradeledger.sources.sales_table import SalesTable, sales_table_over, write_parquet
 
 _PAGE_COLUMNS = schemas.SEARCH_PAGES.names
 
@@ -167,6 +169,13 @@ def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         "itemId", "query_idx", "page", "pos", F.coalesce("refetched", F.lit(False)).alias("refetched"))
 
 
+def update_from_service(spark: SparkSession, watchlist: DataFrame, sales: SalesTable, fetch: Fetch, folder: str,
+                        run_time: dt.datetime) -> ingest.IngestRun:
+    """Fetch the result pages that today's update of ``sales`` needs and append their sales."""
+    pages, _ = acquire_pages(watchlist, sales.read(), fetch, f"{folder}/search")
+    return ingest.ingest(spark, watchlist, pages, sales, folder, run_time, daily=True)
+
+
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch new result pages, append their sales, then fetch and add populations of cards that lack them.
 
@@ -174,10 +183,8 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and how many population rows it added.
     """
     fetch, folder = _service(spark, data_dir), run_folder(spark, "nightly")
-    watchlist = tables.watchlist(spark, data_dir)
     sales = sales_table_over(spark, tables.table_path(data_dir, "stored_sales"), folder)
-    pages, _ = acquire_pages(watchlist, sales.read(), fetch, f"{folder}/search")
-    run = ingest.ingest(spark, watchlist, pages, sales, folder, LANDING_RUN_TIME, daily=True)
+    run = update_from_service(spark, tables.watchlist(spark, data_dir), sales, fetch, folder, LANDING_RUN_TIME)
 
     existing = tables.population(spark, data_dir)
     have = existing.select(F.lower("gemrate_id").alias("fold"))
