@@ -14,6 +14,8 @@ import numpy as np
 WINDOW = 32
 #: Texts are learned in stretches of so many words; the state is carried on within each.
 STRETCH = 1024
+#: Outputs are computed for about so many words at once.
+OUTPUTS = 16_384
 
 
 def lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +87,12 @@ class Network:
     def _steps(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each step of a window; a text's first step (number -1 before it) forgets the state."""
         h, seen, states = self.hidden, [], np.empty((*before.shape, self.hidden), np.float32)
-        gates = self.weights["input"][before]
-        for t, last in enumerate(before):
-            state = state * (last >= 0)[:, None]
+        gates, going = self.weights["input"][before], (before >= 0).astype(np.float32)[:, :, None]
+        for t in range(len(before)):
+            state = state * going[t]
             inner = state @ self.weights["state"]
-            keep, reset = np.split(_sigmoid(gates[t, :, :2 * h] + inner[:, :2 * h]), 2, axis=1)
+            both = _sigmoid(gates[t, :, :2 * h] + inner[:, :2 * h])
+            keep, reset = both[:, :h], both[:, h:]
             new = np.tanh(gates[t, :, 2 * h:] + reset * inner[:, 2 * h:])
             seen.append((state, keep, reset, new, inner[:, 2 * h:]))
             state = states[t] = new + keep * (state - new)
@@ -101,17 +104,21 @@ class Network:
         gradient = {name: np.zeros_like(x) for name, x in self.weights.items()}
         back = np.zeros_like(states)
         back[real] = self._output(states[real], numbers[real], gradient)[1]
-        carried, d_gates = np.zeros_like(state), np.empty((*before.shape, 3 * self.hidden), np.float32)
+        h, carried = self.hidden, np.zeros_like(state)
+        d_gates, d_inner = (np.empty((*before.shape, 3 * h), np.float32) for _ in range(2))
+        going, turned = (before >= 0).astype(np.float32)[:, :, None], np.ascontiguousarray(self.weights["state"].T)
         for t in range(len(before) - 1, -1, -1):
             old, keep, reset, new, inner = seen[t]
             carried = carried + back[t]
-            d_new = carried * (1 - keep) * (1 - new**2)
-            d_keep = carried * (old - new) * keep * (1 - keep)
-            d_reset = d_new * inner * reset * (1 - reset)
-            d_gates[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            d_inner = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            gradient["state"] += old.T @ d_inner
-            carried = (carried * keep + d_inner @ self.weights["state"].T) * (before[t] >= 0)[:, None]
+            d_old = carried * keep
+            d_new = (carried - d_old) * (1 - new * new)
+            d_gates[t, :, :h] = d_old * (old - new) * (1 - keep)
+            d_gates[t, :, h:2 * h] = d_new * inner * reset * (1 - reset)
+            d_gates[t, :, 2 * h:] = d_new
+            d_inner[t, :, :2 * h] = d_gates[t, :, :2 * h]
+            d_inner[t, :, 2 * h:] = d_new * reset
+            carried = (d_old + d_inner[t] @ turned) * going[t]
+        gradient["state"] = np.concatenate([step[0] for step in seen]).T @ d_inner.reshape(-1, 3 * h)
         order = np.argsort(before, axis=None, kind="stable")
         different, edges = np.unique(before.flat[order], return_index=True)
         gradient["input"][different] = np.add.reduceat(d_gates.reshape(-1, 3 * self.hidden)[order], edges)
@@ -153,8 +160,9 @@ class Network:
                 for name, g in gradient.items():
                     mean[name] += 0.1 * (g - mean[name])
                     square[name] += 0.01 * (g * g - square[name])
-                    move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
-                    self.weights[name] -= rate * move
+                    scale = np.sqrt(square[name])
+                    scale += np.float32(1e-6)
+                    self.weights[name] -= np.float32(rate * (1 - 0.99**step)**0.5 / (1 - 0.9**step)) * mean[name] / scale
         return learned
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -165,15 +173,17 @@ class Network:
         # Lanes that end early are last, so that they can be left out from there on.
         order = np.argsort(-(numbers >= 0).sum(axis=0), kind="stable")
         size, found = (numbers >= 0).sum(axis=0)[order], np.zeros(numbers.shape)
-        state = np.zeros((len(order), self.hidden), np.float32)
+        state, ready = np.zeros((len(order), self.hidden), np.float32), []
         for t in range(0, len(numbers), WINDOW):
             used = order[:np.searchsorted(-size, -t)]
             some = numbers[t:t + WINDOW, used]
             states, _ = self._steps(before[t:t + WINDOW, used], state[:len(used)])
-            real = some >= 0
-            part = np.zeros(some.shape)
-            part[real] = self._output(states[real], some[real], None)[0]
-            found[t:t + WINDOW, used] = part
+            step, lane = np.nonzero(some >= 0)
+            ready.append((states[step, lane], some[step, lane], (t + step) * len(order) + used[lane]))
             state = states[-1]
+            # Near the end of long texts few lanes are left; their outputs are computed for many steps at once.
+            if sum(len(r[0]) for r in ready) > OUTPUTS or t + WINDOW >= len(numbers):
+                states, values, at = map(np.concatenate, zip(*ready))
+                found.flat[at], ready = self._output(states, values, None)[0], []
         lengths = np.array([len(t) for t in texts])
         return np.add.reduceat(found.flat[place], np.cumsum(lengths) - lengths)
