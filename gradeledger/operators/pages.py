@@ -105,18 +105,22 @@ def explode_hits(landings: DataFrame, keep: list[str], page_size: int = PAGE_SIZ
 
     ``pos`` is the element's index; ``seq = page * page_size + pos`` is its
     position in the query's newest-first result list.  ``hit`` holds the
-    raw element.  Absent or null arrays give no rows.
+    raw element and ``item`` its raw item id.  Absent or null arrays give no rows.
     """
     exploded = landings.select(*keep, F.posexplode(hits_array(F.col("doc"))).alias("pos", "hit"))
-    return exploded.where(json.is_object(F.col("hit"))).withColumn(
-        "seq", F.col("page").cast("bigint") * page_size + F.col("pos")
-    )
+    exploded = exploded.where(json.is_object(F.col("hit"))).withColumn("item", json.get(F.col("hit"), "$.itemId"))
+    return exploded.withColumn("seq", F.col("page").cast("bigint") * page_size + F.col("pos"))
+
+
+def explode_items(index: DataFrame, keep: list[str], page_size: int = PAGE_SIZE) -> DataFrame:
+    """Like :func:`explode_hits`, from a page index with ``items``; without the rest of each hit."""
+    exploded = index.select(*keep, F.posexplode("items").alias("pos", "found")).where("found.is_hit")
+    return exploded.select(*keep, "pos", F.col("found.item").alias("item"), (F.col("page").cast("bigint") * page_size + F.col("pos")).alias("seq"))
 
 
 def with_item_key(hits: DataFrame) -> DataFrame:
-    """Adds ``item_id`` (text of a usable item id, NULL when keyless) and ``key`` (lower-cased)."""
-    item_id = json.item_key_text(json.get(F.col("hit"), "$.itemId"))
-    return hits.withColumn("item_id", item_id).withColumn("key", F.lower(F.col("item_id")))
+    """Adds ``item_id`` (text of a usable item id, NULL when keyless) and ``key`` (lower-cased) for the raw ``item``."""
+    return hits.withColumn("item_id", json.item_key_text(F.col("item"))).withColumn("key", F.lower(F.col("item_id"))).drop("item")
 
 
 def with_page_stats(landings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -134,16 +138,20 @@ def page_stats(best: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return with_page_stats(best, page_size).select("query_idx", "page", "n_hits", "total_hits", "terminal")
 
 
-def page_index(pages: DataFrame, page_size: int = PAGE_SIZE, bodies: bool = False) -> DataFrame:
+def page_index(pages: DataFrame, page_size: int = PAGE_SIZE, bodies: bool = False, items: bool = False) -> DataFrame:
     """One row per page with a usable landing: its earliest landing (ties: smaller body), hit count, total and scan end.
 
     Columns: query_idx, page, query, url, fetched_at, n_hits, total_hits,
-    terminal and, with ``bodies``, the parsed body ``doc``.  Jobs that look at
+    terminal, with ``bodies`` the parsed body ``doc``, and with ``items`` the raw
+    item id of each hit, for jobs that need no more of it.  Jobs that look at
     pages in several ways write this table once and read it instead of the
     landings; a column store then gives them the counts without the bodies.
     """
-    columns = ["query", "url", "fetched_at", "n_hits", "total_hits", "terminal"] + ["doc"] * bodies
+    columns = ["query", "url", "fetched_at", "n_hits", "total_hits", "terminal"] + ["doc"] * bodies + ["items"] * items
     landings = with_page_stats(usable_landings(pages), page_size)
+    if items:
+        landings = landings.withColumn("items", F.transform(hits_array(F.col("doc")), lambda hit: F.struct(
+            json.is_object(hit).alias("is_hit"), F.try_variant_get(hit, "$.itemId", "variant").alias("item"))))
     first = landings.groupBy("query_idx", "page").agg(F.min_by(F.struct(*columns), F.struct("fetched_at", "body")).alias("w"))
     return first.select("query_idx", "page", "w.*")
 

@@ -105,17 +105,19 @@ def count_gate(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, page_s
 
 
 def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, daily: bool, folder: str,
-                   page_size: int = PAGE_SIZE, force: bool = False, ignore_accents: bool = False) -> tuple[DataFrame, DataFrame]:
+                   page_size: int = PAGE_SIZE, force: bool = False, ignore_accents: bool = False,
+                   whole: bool = False) -> tuple[DataFrame, DataFrame]:
     """The gate over keyed queries and the candidate hits of the stale ones.
 
     Candidates are the hits on kept pages of stale queries; for the daily
     update only those before the query's first hit with a stored key.  The gate
     is judged first, so that only stale queries' bodies are read and shuffled;
     gate and page index are written to ``folder`` once and read from there.
+    Only ``whole`` candidates have all of their ``hit``, not just its item id.
     """
     gate = write_parquet(count_gate(watchlist, pages, stored, page_size, force, ignore_accents), os.path.join(folder, "gate"), "overwrite")
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
-    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=True), os.path.join(folder, "page_index"), "overwrite")
+    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=whole, items=not whole), os.path.join(folder, "page_index"), "overwrite")
     cand = I.scanned_hits(index, stale, page_size)
     if daily:
         cand = I.take_until_known(cand, stored)
@@ -136,7 +138,7 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     if path_exists(spark, run.part(STAGED_MARKER)):
         return run
     stored = sales.read()
-    gate, cand = candidate_hits(watchlist, pages, stored, daily, run.run_dir, page_size, force, ignore_accents)
+    gate, cand = candidate_hits(watchlist, pages, stored, daily, run.run_dir, page_size, force, ignore_accents, whole=True)
     cand = write_parquet(cand, run.candidates, "overwrite")
 
     winners = I.appended(cand, stored, ORDER)

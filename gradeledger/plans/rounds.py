@@ -37,7 +37,7 @@ def run_rounds(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, stor
     """
     gate = write_parquet(ingest.count_gate(watchlist, pages, stored, page_size), os.path.join(run_dir, "gate"))
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
-    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=True), os.path.join(run_dir, "page_index"))
+    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, items=True), os.path.join(run_dir, "page_index"))
     kept = P.kept_pages(index, stale)
     last_page = kept.groupBy("query_idx").agg(F.max("page").alias("last_page"))
     active = write_parquet(stale.join(last_page, "query_idx"), os.path.join(run_dir, "active-0"))
@@ -46,12 +46,12 @@ def run_rounds(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, stor
     while not active.isEmpty():
         lo, hi = round_bounds(r)
         in_range = kept.where(F.col("page").between(lo, hi)).join(active.select("query_idx"), "query_idx", "left_semi")
-        hits = P.with_item_key(P.explode_hits(in_range, ["query_idx", "page", "query_key", "tier"], page_size))
+        hits = P.with_item_key(P.explode_items(in_range, ["query_idx", "page", "query_key", "tier"], page_size))
         known = hits.where(F.col("key").isNotNull()).join(keys, "key", "left_semi")
         first_known = known.groupBy("query_idx").agg(F.min("seq").alias("stop_seq"))
         head = hits.join(first_known, "query_idx", "left").where(
             F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))).drop("stop_seq")
-        write_parquet(head.withColumn("round", F.lit(r)).drop("hit"),
+        write_parquet(head.withColumn("round", F.lit(r)),
                       os.path.join(run_dir, "rounds", f"r={r}"))
         stopped = first_known.select("query_idx").unionByName(
             active.where(F.col("last_page") <= hi).select("query_idx"))

@@ -191,9 +191,9 @@ def query_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                          "newest", "oldest")
 
 
-def _page_index(spark: SparkSession, pages: DataFrame, bodies: bool = True) -> DataFrame:
+def _page_index(spark: SparkSession, pages: DataFrame, items: bool = True) -> DataFrame:
     """The page index, written to a run folder, so that the landings are read once."""
-    return write_parquet(P.page_index(pages, bodies=bodies), run_folder(spark, "page-index"))
+    return write_parquet(P.page_index(pages, items=items), run_folder(spark, "page-index"))
 
 
 def _scan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -207,9 +207,8 @@ def paged_search_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit on the kept pages of every keyed query with a page 0, newest first; no gate."""
     watchlist, pages, _ = _inputs(spark, data_dir)
     queries = P.keyed_queries(watchlist).select("query_idx")
-    hits = P.explode_hits(P.kept_pages(_page_index(spark, pages), queries), ["query_idx", "page", "total_hits"])
-    return hits.select("query_idx", "page", "pos", "seq",
-                       json.text_or_number(json.get(F.col("hit"), "$.itemId")).alias("item_id"), "total_hits")
+    hits = P.explode_items(P.kept_pages(_page_index(spark, pages), queries), ["query_idx", "page", "total_hits"])
+    return hits.select("query_idx", "page", "pos", "seq", json.text_or_number(F.col("item")).alias("item_id"), "total_hits")
 
 
 def first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +243,7 @@ def gate_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed queries with a usable page 0 whose scan ended on a failed or missing page."""
     watchlist, pages, _ = _inputs(spark, data_dir)
-    index = _page_index(spark, pages, bodies=False)
+    index = _page_index(spark, pages, items=False)
     bad = P.page_cutoff(index, pages, watchlist).where(F.col("reason").isin("failed", "missing"))
     return bad.join(index.where(F.col("page") == 0).select("query_idx", "total_hits"), "query_idx").select(
         "query_idx", F.col("stop_page").alias("bad_page"),

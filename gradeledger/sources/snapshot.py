@@ -1,14 +1,15 @@
 """Headed text snapshots of a table (CSV with a header row).
 
 The snapshot must read back to identical rows, so the writer uses a
-lossless convention: NULL is written as ``\\N`` and a literal backslash in
-text is doubled, quotes are escaped by doubling, white space is never
-trimmed, records may span lines, and timestamps keep microseconds.
+lossless convention: NULL is written as ``\\N``, a literal backslash in text is
+doubled and line ends become ``\\n`` and ``\\r``, quotes are escaped by doubling,
+white space is never trimmed, and timestamps keep microseconds.  Every record
+is one line, so that a large file is read by several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,9 @@ from gradeledger.sources.sales_table import empty, path_exists
 
 NULL_TOKEN = "\\N"
 
+#: What text is written as; the backslash comes first.
+_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
+
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -34,17 +38,27 @@ def _encode(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.when(c.isNull(), F.lit(NULL_TOKEN)).otherwise(F.replace(c, F.lit("\\"), F.lit("\\\\")))
+            for plain, escaped in _ESCAPES:
+                c = F.replace(c, F.lit(plain), F.lit(escaped))
+            c = F.coalesce(c, F.lit(NULL_TOKEN))
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
 
+def _with_line_ends(text: Column) -> Column:
+    for plain, escaped in _ESCAPES[1:]:
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
 def _decode(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.replace(c, F.lit("\\\\"), F.lit("\\"))
+            # Doubled backslashes are set aside first, so that they can't begin the escape of a line end.
+            parts = F.transform(F.split(c, r"\\\\", -1), _with_line_ends)
+            c = F.when(c.contains("\\"), F.array_join(parts, "\\")).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -92,6 +106,4 @@ def load_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """
     if not path_exists(spark, path):
         return empty(spark, schema)
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true") \
-        .option("mode", "FAILFAST").csv(path)
-    return _decode(raw)
+    return _decode(spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path))

@@ -63,7 +63,7 @@ def _first_unseen(data_dir):
 
 def test_snapshot_round_trip_keeps_odd_text(spark, tmp_path):
     # Made-up rows with the text shapes a CSV snapshot tends to lose.
-    texts = ["", None, " ", "\\N", "a\\b", 'say "hi", ok', "line1\nline2", "tab\there", "é ★ 漢", "x" * 5000]
+    texts = ["", None, " ", "\\N", "a\\b", 'say "hi", ok', "line1\nline2", "\r\n", "\\n", "\\\n\\\\r", "ends\\", "\u2028", "tab\there", "é ★ 漢", "x" * 5000]
     rows = [(i, t, Decimal("12.34") if i % 2 else None, dt.datetime(2024, 3, 1, 10, 0, 0, 123456))
             for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id long, t string, price decimal(10,2), at timestamp_ntz")
@@ -75,6 +75,19 @@ def test_snapshot_round_trip_keeps_odd_text(spark, tmp_path):
     assert not snapshot.export_snapshot(df.limit(0), str(tmp_path / "empty"))
 
 
+def test_one_large_snapshot_file_is_read_by_several_tasks(spark, tmp_path):
+    df = spark.range(60_000).select("id", F.concat(F.lit("line\n"), F.sha2(F.col("id").cast("string"), 256)).alias("t"))
+    snapshot.export_snapshot(df.coalesce(1), str(tmp_path / "snap"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        back = snapshot.load_snapshot(spark, str(tmp_path / "snap"), df.schema)
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        assert tasks > 3 and back.exceptAll(df).isEmpty() and back.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_snapshot_and_jdbc_return_the_table(spark, scale):
     data_dir = scale_dir(scale)
