@@ -104,12 +104,16 @@ def sales_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages behind a query's cut-off and pages of unwatched queries count too;
     the latter have '' as key and tier.
     """
+    return conformed_hits(spark, data_dir).drop("item_id", "key")
+
+
+def conformed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`sales_conform` with ``item_id`` and ``key``, both NULL where a hit has no usable item id."""
     best = P.best_landings(_pages(spark, data_dir))
     queries = P.watch_keys(tables.watchlist(spark, data_dir)).select("query_idx", "query_key", "tier")
     hits = P.with_item_key(P.explode_hits(best, ["query_idx", "page", "url"]))
     hits = hits.join(queries, "query_idx", "left").fillna("", ["query_key", "tier"])
-    conformed = H.conform(hits.withColumnRenamed("url", "search_url"))
-    return conformed.drop("item_id", "key")
+    return H.conform(hits.withColumnRenamed("url", "search_url"))
 
 
 def hit_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, scale_dir, spark_rows
 from gradeledger import schemas
-from gradeledger.plans import ingest, sales_jobs, store_jobs, stream_jobs
+from gradeledger.plans import ingest, landing_jobs, sales_jobs, store_jobs, stream_jobs
 from gradeledger.session import run_folder
-from gradeledger.sources import snapshot, tables
+from gradeledger.sources import jdbc, snapshot, tables
 from gradeledger.sources.sales_table import sales_table_over
 
 SCALES = ["sf0.01", "odd"]
@@ -96,6 +96,36 @@ def test_snapshot_and_jdbc_return_the_table(spark, scale):
     assert spark_rows(store_jobs.jdbc_roundtrip(spark, data_dir)) == stored
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_relational_append_inserts_the_first_of_each_unseen_id(spark, scale):
+    data_dir = scale_dir(scale)
+    rows = landing_jobs.conformed_hits(spark, data_dir).where("key is not null").orderBy("query_idx", "page", "pos").select(
+        "key", "itemId", "title", "price", "date", "search_url", "search_query").collect()
+    seen = {r[0] for r in tables.stored_sales(spark, data_dir).select(F.lower("itemId")).collect()}
+    want = {}
+    for key, *row in rows:
+        if key not in seen:
+            want.setdefault(key, tuple(row))
+    got = store_jobs.relational_append(spark, data_dir).collect()
+    assert rows_of(tuple(r)[:-1] for r in got) == rows_of(want.values()) and want
+    top = tables.stored_sales(spark, data_dir).agg(F.max("serialNumber")).first()[0]
+    assert min(r.serialNumber for r in got) > top and len({r.serialNumber for r in got}) == len(got)
+
+
+def test_a_batch_that_is_sent_again_changes_nothing(spark):
+    """Made-up sales; '' and null titles stay apart and a stored sale keeps its price."""
+    url, props = store_jobs._database(spark, None)
+    stored = spark.createDataFrame([(7, "A1", "old", "a1")], f"serialNumber long, itemId string, title string, {jdbc.KEY} string")
+    jdbc.create_keyed(stored, url, "SALES", props)
+    rows = [(1, 0, 0, "a1", "a1", "new"), (1, 0, 1, "b", "B", ""), (1, 0, 2, "b", "b", "later"), (2, 0, 0, None, None, "x"), (2, 0, 1, "c", "c", None)]
+    batch = spark.createDataFrame(rows, "query_idx long, page int, pos int, key string, itemId string, title string").repartition(3)
+    assert store_jobs.send_sales(batch, url, props) == store_jobs.Inserted(2, 2, 1)
+    held = lambda: sorted((tuple(r) for r in spark.read.jdbc(url, "SALES", properties=props).select("itemId", "title", "serialNumber").collect()), key=str)
+    first = held()
+    assert [r[:2] for r in first] == [("A1", "old"), ("B", ""), ("c", None)]
+    assert store_jobs.send_sales(batch, url, props) == store_jobs.Inserted(0, 4, 1) and held() == first
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_sales_append_and_stream_take_first_unseen(spark, scale):
     data_dir = scale_dir(scale)
