@@ -75,13 +75,13 @@ class Model:
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], width: int = 16,
-          rounds: int = 4, rate: float = 2.0, seed: int = 1) -> Model:
-    """Fit embeddings and softmax to texts given as subword numbers and their shares."""
+          steps: int = 13_000, rate: float = 2.0, seed: int = 1) -> Model:
+    """Fit embeddings and softmax to texts given as subword numbers and their shares; few texts are gone through more often."""
     chance = np.random.default_rng(seed)
     embeddings = chance.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
     model = Model(languages, embeddings, np.zeros((width, len(languages))))
-    steps = rounds * len(examples)
-    for step, k in enumerate(k for _ in range(rounds) for k in chance.permutation(len(examples))):
+    turns = -(-steps // max(len(examples), 1)) if examples else 0
+    for step, k in enumerate(islice((k for _ in range(turns) for k in chance.permutation(len(examples))), steps)):
         at, share = examples[k]
         average = share @ embeddings[at]
         error = -model.chances(average)
