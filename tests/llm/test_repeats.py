@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from gradeledger.llm import repeats, suffixes
 
@@ -44,6 +45,21 @@ def removed(spark, rows):
 def test_equals_every_string(spark, monkeypatch):
     rows = documents()
     assert removed(spark, rows) == brute(rows)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(repeats, "PART_BYTES", 9_000)
+    assert removed(spark, rows) == brute(rows)
+
+
+def test_pieces_of_a_block_miss_no_string(monkeypatch):
+    rows = [(i, t or "") for i, t in documents()]
+    docs = pa.table({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows]})
+    wanted = sum(max(0, len(t.encode()) - 49) for _, t in rows)
+    for size in (300, 10_000, 10_000_000):
+        monkeypatch.setattr(repeats, "PIECE_BYTES", size)
+        block = repeats._block(docs, 3)
+        places = np.concatenate([np.arange(b, e + 1) for b, e in zip(block.first, block.last)])
+        assert len(places) == len(np.unique(places)) == wanted
+        assert (block.last + 50 <= block.edges[block.row + 1]).all()
 
 
 def test_crowded_anchors_equal_every_string(spark, monkeypatch):
@@ -58,7 +74,6 @@ def test_crowded_anchors_equal_every_string(spark, monkeypatch):
 
 
 def test_small_shards(monkeypatch):
-    import pyarrow as pa
     pick = random.Random(1)
     text = "".join(pick.choices("ab", k=700)).encode()
     rows = sorted((k // 3, text[(b := pick.randrange(600)):b + pick.randint(50, 76)], pick.randrange(99)) for k in range(300))
@@ -80,6 +95,13 @@ def test_empty_and_odd_rows(spark):
     assert removed(spark, [(None, "x" * 60), (4, None), (5, "x" * 60)]) == {4: (0, 0, 0, b""), 5: (60, 0, 0, b"x" * 60)}
 
 
+def test_texts_with_the_same_id_are_judged_apart(spark):
+    first, second = "".join(map(str, range(60))), "".join(map(str, range(900, 930)))
+    docs = spark.createDataFrame([(1, first), (2, second), (2, "ab" + first), (2, second), (3, second)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+    assert found == [(1, 110, 0), (2, 90, 0), (2, 90, 0), (2, 112, 110), (3, 90, 90)]
+
+
 def test_suffix_order_equals_plain_sorting():
     pick = random.Random(2)
     for letters, n in [("ab", 900), ("a", 200), ("abcdefgh", 3000), ("a", 1), ("\x00a\xff", 700)]:
