@@ -31,12 +31,12 @@ from gradeledger.session import run_folder
 
 ANCHOR = 24
 #: Bytes of stretches whose suffixes are sorted at once; those of one anchor stay together.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 #: Anchors with more different stretches than this are not sorted together.
 CROWDED = 20_000
-#: Bytes of text in a block, bytes hashed at once, and bytes of text whose anchors one part compares.
+#: Bytes of text in a block, bytes hashed at once (few, to stay in the cache), and bytes of text whose anchors one part compares.
 BLOCK_BYTES = 4_000_000
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 100_000
 PART_BYTES = 16_000_000
 
 #: Digest of an anchor with different stretches around it.
