@@ -32,12 +32,22 @@ def lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    x = 0.5 * x
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, at: tuple[np.ndarray, np.ndarray], shares: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of one share in each column, and all shares if asked for; overwrites ``x``."""
+    x -= x.max(axis=0)
+    asked = x[at]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    if shares:
+        x /= total
+    return asked - np.log(total), x
 
 
 class Network:
@@ -60,41 +70,42 @@ class Network:
         words = self.classes * self.per_class
         return np.where(numbers < words, numbers // self.per_class, numbers - words + self.classes)
 
-    def _output(self, states: np.ndarray, numbers: np.ndarray, gradient: dict | None) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probability of each number after each state; with ``gradient``, also fills it and what goes back."""
+    def _output(self, states: np.ndarray, numbers: np.ndarray, gradient: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log-probability of each number after its state (a column); with ``gradient``, also fills it and what goes back."""
         w, kind = self.weights, self.class_of(numbers)
-        rows = np.arange(len(numbers))
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        total, back = logs[rows, kind], np.zeros_like(states)
-        if gradient is not None:
-            wrong = np.exp(logs)
-            wrong[rows, kind] -= 1
-            gradient["class"], gradient["class_bias"] = states.T @ wrong, wrong.sum(axis=0)
-            back = wrong @ w["class"].T
         order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        states, numbers, kind, columns = states[:, order], numbers[order], kind[order], np.arange(len(order))
+        learns = gradient is not None
+        total, wrong = _softmax(w["class"].T @ states + w["class_bias"][:, None], (kind, columns), learns)
+        if learns:
+            wrong[kind, columns] -= 1
+            gradient["class"], gradient["class_bias"] = states @ wrong.T, wrong.sum(axis=1)
+            back = w["class"] @ wrong
+        edges = np.searchsorted(kind, np.arange(self.classes + 1))
         for c in np.flatnonzero(np.diff(edges)):
-            some = order[edges[c]:edges[c + 1]]
-            logs, at = _log_softmax(states[some] @ w["word"][c] + w["word_bias"][c]), numbers[some] % self.per_class
-            total[some] += logs[np.arange(len(some)), at]
-            if gradient is not None:
-                wrong = np.exp(logs)
-                wrong[np.arange(len(some)), at] -= 1
-                gradient["word"][c], gradient["word_bias"][c] = states[some].T @ wrong, wrong.sum(axis=0)
-                back[some] += wrong @ w["word"][c].T
-        return total, back
+            some = slice(edges[c], edges[c + 1])
+            at = numbers[some] % self.per_class, columns[:edges[c + 1] - edges[c]]
+            logs, wrong = _softmax(w["word"][c].T @ states[:, some] + w["word_bias"][c][:, None], at, learns)
+            total[some] += logs
+            if learns:
+                wrong[at] -= 1
+                gradient["word"][c], gradient["word_bias"][c] = states[:, some] @ wrong.T, wrong.sum(axis=1)
+                back[:, some] += w["word"][c] @ wrong
+        place = np.argsort(order)
+        return total[place], back[:, place] if learns else None
 
     def _steps(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step of a window; a text's first step (number -1 before it) forgets the state."""
-        h, seen, states = self.hidden, [], np.empty((*before.shape, self.hidden), np.float32)
-        gates, going = self.weights["input"][before], (before >= 0).astype(np.float32)[:, :, None]
+        """States (by step, unit and lane) after each step of a window; a text's first step (number -1 before it) forgets the state."""
+        h, seen, states = self.hidden, [], np.empty((len(before), self.hidden, before.shape[1]), np.float32)
+        gates = np.ascontiguousarray(self.weights["input"][before].transpose(0, 2, 1))
+        going, turned = (before >= 0).astype(np.float32)[:, None], np.ascontiguousarray(self.weights["state"].T)
         for t in range(len(before)):
             state = state * going[t]
-            inner = state @ self.weights["state"]
-            both = _sigmoid(gates[t, :, :2 * h] + inner[:, :2 * h])
-            keep, reset = both[:, :h], both[:, h:]
-            new = np.tanh(gates[t, :, 2 * h:] + reset * inner[:, 2 * h:])
-            seen.append((state, keep, reset, new, inner[:, 2 * h:]))
+            inner = turned @ state
+            both = _sigmoid(gates[t, :2 * h] + inner[:2 * h])
+            keep, reset = both[:h], both[h:]
+            new = np.tanh(gates[t, 2 * h:] + reset * inner[2 * h:])
+            seen.append((state, keep, reset, new, inner[2 * h:]))
             state = states[t] = new + keep * (state - new)
         return states, seen
 
@@ -103,25 +114,25 @@ class Network:
         states, seen = self._steps(before, state)
         gradient = {name: np.zeros_like(x) for name, x in self.weights.items()}
         back = np.zeros_like(states)
-        back[real] = self._output(states[real], numbers[real], gradient)[1]
+        back.transpose(1, 0, 2)[:, real] = self._output(states.transpose(1, 0, 2)[:, real], numbers[real], gradient)[1]
         h, carried = self.hidden, np.zeros_like(state)
-        d_gates, d_inner = (np.empty((*before.shape, 3 * h), np.float32) for _ in range(2))
-        going, turned = (before >= 0).astype(np.float32)[:, :, None], np.ascontiguousarray(self.weights["state"].T)
+        d_gates, d_inner = (np.empty((len(before), 3 * h, before.shape[1]), np.float32) for _ in range(2))
+        going = (before >= 0).astype(np.float32)[:, None]
         for t in range(len(before) - 1, -1, -1):
             old, keep, reset, new, inner = seen[t]
             carried = carried + back[t]
             d_old = carried * keep
             d_new = (carried - d_old) * (1 - new * new)
-            d_gates[t, :, :h] = d_old * (old - new) * (1 - keep)
-            d_gates[t, :, h:2 * h] = d_new * inner * reset * (1 - reset)
-            d_gates[t, :, 2 * h:] = d_new
-            d_inner[t, :, :2 * h] = d_gates[t, :, :2 * h]
-            d_inner[t, :, 2 * h:] = d_new * reset
-            carried = (d_old + d_inner[t] @ turned) * going[t]
-        gradient["state"] = np.concatenate([step[0] for step in seen]).T @ d_inner.reshape(-1, 3 * h)
+            d_gates[t, :h] = d_old * (old - new) * (1 - keep)
+            d_gates[t, h:2 * h] = d_new * inner * reset * (1 - reset)
+            d_gates[t, 2 * h:] = d_new
+            d_inner[t, :2 * h] = d_gates[t, :2 * h]
+            d_inner[t, 2 * h:] = d_new * reset
+            carried = (d_old + self.weights["state"] @ d_inner[t]) * going[t]
+            gradient["state"] += old @ d_inner[t].T
         order = np.argsort(before, axis=None, kind="stable")
         different, edges = np.unique(before.flat[order], return_index=True)
-        gradient["input"][different] = np.add.reduceat(d_gates.reshape(-1, 3 * self.hidden)[order], edges)
+        gradient["input"][different] = np.add.reduceat(d_gates.transpose(0, 2, 1).reshape(-1, 3 * h)[order], edges)
         return {name: g / max(1, real.sum()) for name, g in gradient.items()}, states[-1]
 
     def _laid_out(self, texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +149,7 @@ class Network:
         before[begin, lane] = -1
         return numbers, np.where(before == -2, -1, before), place
 
-    def fit(self, groups: Iterable[list[np.ndarray]], rate: float = 0.01) -> int:
+    def fit(self, groups: Iterable[list[np.ndarray]], rate: float = 0.02) -> int:
         """Learn from groups of texts (each ends with its end mark) in windows, by Adam; returns the number of words."""
         mean, square = ({name: np.zeros_like(x) for name, x in self.weights.items()} for _ in range(2))
         step = learned = 0
@@ -149,9 +160,9 @@ class Network:
                 continue
             stretches = [t[max(k - 1, 0):k + STRETCH] for t, k in begins]
             lengths = np.array([len(x) for x in stretches])
-            numbers, before, place = self._laid_out(stretches, int(np.clip(lengths.sum() // (16 * WINDOW), 4, 128)))
+            numbers, before, place = self._laid_out(stretches, int(np.clip(lengths.sum() // (16 * WINDOW), 4, 256)))
             numbers.flat[place[(np.cumsum(lengths) - lengths)[[k > 0 for _, k in begins]]]] = -2
-            state = np.zeros((numbers.shape[1], self.hidden), np.float32)
+            state = np.zeros((self.hidden, numbers.shape[1]), np.float32)
             for t in range(0, len(numbers), WINDOW):
                 part = slice(t, t + WINDOW)
                 real = numbers[part] >= 0
@@ -173,17 +184,17 @@ class Network:
         # Lanes that end early are last, so that they can be left out from there on.
         order = np.argsort(-(numbers >= 0).sum(axis=0), kind="stable")
         size, found = (numbers >= 0).sum(axis=0)[order], np.zeros(numbers.shape)
-        state, ready = np.zeros((len(order), self.hidden), np.float32), []
+        state, ready = np.zeros((self.hidden, len(order)), np.float32), []
         for t in range(0, len(numbers), WINDOW):
             used = order[:np.searchsorted(-size, -t)]
             some = numbers[t:t + WINDOW, used]
-            states, _ = self._steps(before[t:t + WINDOW, used], state[:len(used)])
+            states, _ = self._steps(before[t:t + WINDOW, used], state[:, :len(used)])
             step, lane = np.nonzero(some >= 0)
-            ready.append((states[step, lane], some[step, lane], (t + step) * len(order) + used[lane]))
+            ready.append((states.transpose(1, 0, 2)[:, step, lane], some[step, lane], (t + step) * len(order) + used[lane]))
             state = states[-1]
             # Near the end of long texts few lanes are left; their outputs are computed for many steps at once.
-            if sum(len(r[0]) for r in ready) > OUTPUTS or t + WINDOW >= len(numbers):
-                states, values, at = map(np.concatenate, zip(*ready))
+            if sum(len(r[1]) for r in ready) > OUTPUTS or t + WINDOW >= len(numbers):
+                states, values, at = (np.concatenate(part, axis=-1) for part in zip(*ready))
                 found.flat[at], ready = self._output(states, values, None)[0], []
         lengths = np.array([len(t) for t in texts])
         return np.add.reduceat(found.flat[place], np.cumsum(lengths) - lengths)
