@@ -49,7 +49,7 @@ def _arguments(arguments: list[str] | None) -> argparse.Namespace:
     update.add_argument("data", help="folder with watchlist and search_pages, and stored_sales if there are any")
     update.add_argument("table", help="folder of the lasting table; made by the first run")
     update.add_argument("--header", action="append", default=[], metavar="NAME:VALUE", help="sent with each request of a nightly run")
-    update.add_argument("--interval", type=float, default=1.0, help="least seconds between two requests of one task")
+    update.add_argument("--interval", type=float, default=1.0, help="seconds between two requests of the whole run")
     for name, function in sorted(jobs().items()):
         job = commands.add_parser(name, help=(inspect.getdoc(function) or "").split("\n")[0].replace("%", "%%"))
         job.add_argument("data", help="folder with the tables")

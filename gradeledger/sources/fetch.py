@@ -1,8 +1,8 @@
 """The fetch stage: turn a table of requests into a table of landed responses.
 
 Requests are spread over ``partitions`` tasks; each task calls the
-caller's transport for its URLs (one client per partition, a minimum
-interval between its requests) and emits one response row per request.
+caller's transport for its URLs (one client per partition, taking turns
+with the others) and emits one response row per request.
 Only status 200 succeeds; anything else is tried again up to
 ``max_attempts`` times with growing pauses.  A failure is a row, never a
 task failure, so a lost executor only repeats its own partition.
@@ -20,6 +20,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +56,9 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
     """Fetch the ``url`` of every request row; other request columns are kept.
 
     Adds status, attempts, body, error and fetched_at.  ``partitions`` caps
-    the number of concurrent clients (default: the cluster's parallelism);
-    with ``min_interval`` it bounds the request rate a service sees.
+    the number of concurrent clients (default: the cluster's parallelism).
+    ``min_interval`` is the mean number of seconds between two requests of all
+    clients together, however many there are; tries count as requests.
     """
     partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     in_cols = requests.columns
@@ -64,13 +66,15 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
         [f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields] + [RESPONSE_SCHEMA])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        # Clients begin one interval after the other, and each then leaves time for all others.
+        pause = min_interval * partitions
+        last = time.monotonic() - pause + min_interval * TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for url in batch["url"]:
                 status, body, error, attempts = None, None, None, 0
                 while attempts < max_attempts:
-                    wait = min_interval - (time.monotonic() - last)
+                    wait = pause - (time.monotonic() - last)
                     if wait > 0:
                         time.sleep(wait)
                     last = time.monotonic()

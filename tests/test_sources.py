@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from gradeledger.sources import fetch
 from gradeledger.sources.watchlist import load_watchlist, read_sheet
 
@@ -32,6 +34,15 @@ def test_fetch_retries_and_keeps_failures_as_rows(spark):
     assert all(r["fetched_at"] is not None for r in rows.values())
 
 
+def test_request_rate_holds_for_all_clients_together(spark):
+    """The scripted reply is the time at which it was asked for."""
+    requests = spark.range(16).selectExpr("concat('u', id) as url")
+    for partitions in (1, 4):
+        rows = fetch.fetch(requests, lambda url: (200, str(time.time()), None), partitions=partitions, min_interval=0.1).collect()
+        asked = sorted(float(r["body"]) for r in rows)
+        assert len(asked) == 16 and asked[-1] - asked[0] >= 0.1 * (16 - partitions) - 0.05
+
+
 def test_watchlist_csv_with_blank_header_and_cells(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     # A made-up sheet: a blank header, blank cells and an unknown column.
