@@ -28,7 +28,7 @@ from gradeledger.operators import hits as H
 from gradeledger.operators import incremental as I
 from gradeledger.operators import pages as P
 from gradeledger.plans.ingest import audit_columns
-from gradeledger.sources.sales_table import SalesTable, path_exists
+from gradeledger.sources.sales_table import SalesTable, path_exists, write_parquet
 
 ARRIVAL = ["fetched_at", "query_idx", "page", "pos"]
 
@@ -63,7 +63,9 @@ class IngestBatch:
                 .write.mode("overwrite").parquet(hits_path)
             hits = spark.read.parquet(hits_path)
             winners = I.appended(hits, stored, ARRIVAL)
-            rows = H.conform(winners.withColumnRenamed("url", "search_url"))
+            # Staged before numbering, whose sampling would conform them once more.
+            rows = write_parquet(H.conform(winners.withColumnRenamed("url", "search_url")),
+                                 os.path.join(self.run_dir, "winners", f"epoch={epoch_id}"), "overwrite")
             max_serial = stored.agg(F.coalesce(F.max("serialNumber"), F.lit(0))).scalar()
             ranked = os.path.join(self.run_dir, "ranked", f"epoch={epoch_id}")
             rows = audit_columns(rows, max_serial, self.run_time, ARRIVAL, stage_path=ranked)
