@@ -102,7 +102,8 @@ def refetch_pages(watchlist: DataFrame, pages: DataFrame, fetch: Fetch, folder:
     """
     spark = watchlist.sparkSession
     queries = write_parquet(P.keyed_queries(watchlist).select("query_idx", "query"), f"{folder}/queries")
-    write_parquet(P.page_stats(P.best_landings(pages), page_size), f"{folder}/stats/step=0")
+    index = P.page_index(pages, page_size)  # its counts are taken before the shuffle, so parsed bodies stay where they are
+    write_parquet(index.select("query_idx", "page", "n_hits", "total_hits", "terminal"), f"{folder}/stats/step=0")
     step, asked = 0, spark.createDataFrame([], "query_idx bigint, page int")
     while True:
         stats = spark.read.parquet(f"{folder}/stats").drop("step")

@@ -151,7 +151,8 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
 
     write_parquet(per_query_outcomes(gate, cand, appends), run.outcomes, "overwrite")
 
-    rejects = H.key_quarantine(cand).select("query_idx", "page", "pos", "seq", "reason", F.to_json("hit").alias("hit"))
+    # Only hits without a key can be rejects; a column store finds them without reading the others.
+    rejects = H.key_quarantine(cand.where("key is null")).select("query_idx", "page", "pos", "seq", "reason", F.to_json("hit").alias("hit"))
     write_parquet(rejects, run.quarantine, "overwrite")
     spark.createDataFrame([(run_time,)], "run_time timestamp").write.mode("overwrite").parquet(run.part(STAGED_MARKER))
     return run
