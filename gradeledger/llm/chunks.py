@@ -29,11 +29,17 @@ def ranges(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     yield from zip(edges[:-1].tolist(), edges[1:].tolist())
 
 
-def groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``limit`` bytes (null: empty text)."""
+def slices(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, in arrays of about ``limit`` bytes (null: empty text)."""
     texts = pc.fill_null(texts, "")
     for begin, end in ranges(pc.binary_length(texts), limit):
-        yield texts.slice(begin, end - begin).to_pylist()
+        yield texts.slice(begin, end - begin)
+
+
+def groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``limit`` bytes (null: empty text)."""
+    for part in slices(texts, limit):
+        yield part.to_pylist()
 
 
 def pieces(text: str, limit: int = LONG_TEXT) -> Iterator[str]:

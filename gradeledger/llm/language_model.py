@@ -17,10 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.llm.chunks import groups
+from gradeledger.llm.chunks import groups, slices
 from gradeledger.llm.recurrent import Network
 from gradeledger.llm.shingles import words
 from gradeledger.session import run_folder
@@ -41,6 +42,19 @@ def kind(word: bytes) -> int:
     return 2 * _LAST.get(word[-1], 0 if word[-1] > 127 else 5) + (not word.isascii())
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, with A-Z in lower case, and where each text's words begin and end among them."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    found = split.flatten()
+    real = pc.greater(pc.binary_length(found), 0)  # space at either end of a text leaves an empty word there
+    before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
+    return found.filter(real), before[split.offsets.to_numpy()]
+
+
+def _kinds(found: pa.Array) -> pa.Array:
+    return pa.array([kind(w) for w in found.cast(pa.binary()).to_pylist()], pa.int32())
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their counts; counted before they leave the task, in parts of bounded size."""
     counts: Counter[bytes] = Counter()
@@ -76,7 +90,7 @@ def _row(weights: np.ndarray, learned: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([learned], pa.int64())], ["weights", "learned"])
 
 
-def _fit(network: Network, texts: DataFrame, numbers: Callable[[list[str]], list[np.ndarray]]) -> None:
+def _fit(network: Network, texts: DataFrame, numbers: Callable[[pa.Array], list[np.ndarray]]) -> None:
     """Fit the network in rounds: every task learns from its texts, then all go on from the mean of their weights.
 
     Each text is gone through once, a part of them in each round; copies are dealt over the rounds by their ids.
@@ -88,7 +102,7 @@ def _fit(network: Network, texts: DataFrame, numbers: Callable[[list[str]], list
 
         def learned(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             model = copy.deepcopy(sent.value)
-            count = model.fit(numbers(group) for batch in batches for group in groups(batch.column(0)))
+            count = model.fit(numbers(part) for batch in batches for part in slices(batch.column(0)))
             if count:
                 yield _row(np.concatenate([model.weights[name].ravel() for name in names]), count)
 
@@ -101,13 +115,6 @@ def _fit(network: Network, texts: DataFrame, numbers: Callable[[list[str]], list
         sent.unpersist()
 
 
-class Lexicon(dict):
-    """Place of each frequent word; for any other word -1 less its kind."""
-
-    def __missing__(self, word: bytes) -> int:
-        return -1 - kind(word)
-
-
 def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text",
                     frequent: int = 100_000) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score``, one row per document id.
@@ -151,46 +158,48 @@ def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", te
     base = np.log10((seen + 1) / (total + different + 1))
     number = np.array([place.get(w, own + kind(w) if w else 0) for w in order])
     rest = np.array([0.0 if w in place else math.log10(known[w] + 1) - in_kind[kind(w)] for w in order])
-    lexicon = {w: k for k, w in enumerate(order)}
-
-    def numbered(found: np.ndarray) -> np.ndarray:
-        return np.where(found >= 0, number[found], own - 1 - found)
-
-    network, sent = Network(network_counts, PER_CLASS, KINDS), spark.sparkContext.broadcast(lexicon)
-
-    def numbers(texts: list[str]) -> list[np.ndarray]:
-        look = Lexicon(sent.value)
-        return [numbered(np.array([*map(look.__getitem__, words(t)), 0])) for t in texts]
+    network, sent = Network(network_counts, PER_CLASS, KINDS), spark.sparkContext.broadcast(pa.array(order[1:], pa.binary()).cast(pa.string()))
+
+    def looked_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        """Places in ``order`` (-1: a rare word) and network numbers of all tokens, where each text begins;
+        then the different rare words, and of each rare token its word among them and its text."""
+        found, edges = _words(texts)
+        places = pc.fill_null(pc.index_in(found, sent.value.cast(found.type)), -2).to_numpy() + 1
+        coded = found.filter(pa.array(places < 0)).dictionary_encode()
+        rare, codes = coded.dictionary, coded.indices.to_numpy()
+        values = number[places]
+        values[places < 0] = own + _kinds(rare).to_numpy()[codes]
+        of_text = np.repeat(np.arange(len(texts)), np.diff(edges))[places < 0]
+        ends = edges[1:]  # each text's end mark, which has the place and the number 0
+        return np.insert(places, ends, 0), np.insert(values, ends, 0), edges[:-1] + np.arange(len(texts)), rare, codes, of_text
+
+    def numbers(texts: pa.Array) -> list[np.ndarray]:
+        _, values, begins, *_ = looked_up(texts)
+        return np.split(values, begins[1:])
 
     _fit(network, texts, numbers)
     shared = spark.sparkContext.broadcast(network)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, model = Lexicon(sent.value), shared.value
         for batch in batches:
             at = 0
-            for group in groups(batch.column(1), SCORED_BYTES):
-                ids, rare, rows, places = batch.column(0).slice(at, len(group)), Counter(), [], []
-                at += len(group)
-                for doc, t in zip(ids.to_pylist(), group):
-                    found = words(t)
-                    places.append(np.array([*map(table.__getitem__, found), 0]))
-                    rare.update((doc, found[k]) for k in np.flatnonzero(places[-1] < 0).tolist())
-                for p in places:
-                    known = p[p >= 0]
-                    rows.append((len(p), int((seen[known] > 0).sum()), float(base[known].sum()), float(rest[known].sum())))
-                logs = model.score([numbered(p) for p in places]) / math.log(10)
-                tokens, n_known, bases, rests = map(np.array, zip(*rows))
-                empty = pa.nulls(len(group))
+            for part in slices(batch.column(1), SCORED_BYTES):
+                ids = batch.column(0).slice(at, len(part))
+                at += len(part)
+                places, values, begins, rare, codes, of_text = looked_up(part)
+                known, add = places >= 0, lambda x: np.add.reduceat(x, begins)
+                logs = shared.value.score(np.split(values, begins[1:])) / math.log(10)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, empty.cast(pa.string()), empty.cast(pa.int32()), *map(pa.array, (tokens, n_known, bases, logs + rests))], _NAMES)
-                if rare:
-                    docs_, rare_words = zip(*rare)
-                    zero = pa.array(np.zeros(len(rare)))
+                    [ids, pa.nulls(len(part), pa.string()), pa.nulls(len(part), pa.int32()), pa.array(np.diff(begins, append=len(places))),
+                     pa.array(add((known & (seen[places] > 0)).astype(np.int64))), pa.array(add(np.where(known, base[places], 0))),
+                     pa.array(logs + add(np.where(known, rest[places], 0)))], _NAMES)
+                if len(codes):
+                    pairs, times = np.unique(of_text * len(rare) + codes, return_counts=True)
+                    texts_, words_ = np.divmod(pairs, len(rare))
+                    zero = pa.array(np.zeros(len(pairs)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(docs_, pa.int64()), pa.array(rare_words, pa.binary()).cast(pa.string()),
-                         pa.array([kind(w) for w in rare_words], pa.int32()), pa.array(list(rare.values()), pa.int64()),
-                         pa.array(np.zeros(len(rare), np.int64)), zero, zero], _NAMES)
+                        [ids.take(pa.array(texts_)), rare.take(pa.array(words_)), _kinds(rare).take(pa.array(words_)), pa.array(times),
+                         pa.array(np.zeros(len(pairs), np.int64)), zero, zero], _NAMES)
 
     schema = "doc_id bigint, word string, kind int, tokens bigint, n_known bigint, base_score double, score double"
     whole(docs).mapInArrow(scored, schema).write.parquet(f"{folder}/scored")

@@ -31,12 +31,12 @@ def lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return lane, begin
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    x = 0.5 * x
+def _sigmoid(x: np.ndarray) -> None:
+    """Overwrites ``x``."""
+    x *= 0.5
     np.tanh(x, out=x)
     x += 1
     x *= 0.5
-    return x
 
 
 def _softmax(x: np.ndarray, at: tuple[np.ndarray, np.ndarray], shares: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +71,14 @@ class Network:
         return np.where(numbers < words, numbers // self.per_class, numbers - words + self.classes)
 
     def _output(self, states: np.ndarray, numbers: np.ndarray, gradient: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log-probability of each number after its state (a column); with ``gradient``, also fills it and what goes back."""
-        w, kind = self.weights, self.class_of(numbers)
-        order = np.argsort(kind, kind="stable")
-        states, numbers, kind, columns = states[:, order], numbers[order], kind[order], np.arange(len(order))
+        """Log-probability of each number after its state (a column); with ``gradient``, also fills it and what goes back.
+
+        Negative numbers stand for no word: they count nothing and send nothing back.
+        """
+        w, kind, every = self.weights, self.class_of(numbers), states.shape
+        # Numbers of 16 bits are sorted much faster than longer ones.
+        order = np.argsort(kind.astype(np.int16), kind="stable")[np.count_nonzero(numbers < 0):]
+        states, numbers, kind, columns = states.take(order, axis=1), numbers[order], kind[order], np.arange(len(order))
         learns = gradient is not None
         total, wrong = _softmax(w["class"].T @ states + w["class_bias"][:, None], (kind, columns), learns)
         if learns:
@@ -91,49 +95,65 @@ class Network:
                 wrong[at] -= 1
                 gradient["word"][c], gradient["word_bias"][c] = states[:, some] @ wrong.T, wrong.sum(axis=1)
                 back[:, some] += w["word"][c] @ wrong
-        place = np.argsort(order)
-        return total[place], back[:, place] if learns else None
-
-    def _steps(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States (by step, unit and lane) after each step of a window; a text's first step (number -1 before it) forgets the state."""
-        h, seen, states = self.hidden, [], np.empty((len(before), self.hidden, before.shape[1]), np.float32)
+        logs = np.zeros(every[1], total.dtype)
+        logs[order] = total
+        if not learns:
+            return logs, None
+        sent = np.zeros(every, back.dtype)
+        sent[:, order] = back
+        return logs, sent
+
+    def _steps(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """States (by step, unit and lane) after each step of a window; a text's first step (number -1 before it) forgets the state.
+
+        Also what led to them: the states before, the gates, the new values and the state's part in these.
+        """
+        h, (steps, many) = self.hidden, before.shape
+        states, old, new, inner = (np.empty((steps, h, many), np.float32) for _ in range(4))
         gates = np.ascontiguousarray(self.weights["input"][before].transpose(0, 2, 1))
         going, turned = (before >= 0).astype(np.float32)[:, None], np.ascontiguousarray(self.weights["state"].T)
-        for t in range(len(before)):
-            state = state * going[t]
-            inner = turned @ state
-            both = _sigmoid(gates[t, :2 * h] + inner[:2 * h])
-            keep, reset = both[:h], both[h:]
-            new = np.tanh(gates[t, 2 * h:] + reset * inner[2 * h:])
-            seen.append((state, keep, reset, new, inner[2 * h:]))
-            state = states[t] = new + keep * (state - new)
-        return states, seen
+        for t in range(steps):
+            np.multiply(state, going[t], out=old[t])
+            sums, both = turned @ old[t], gates[t, :2 * h]
+            both += sums[:2 * h]
+            _sigmoid(both)
+            inner[t] = sums[2 * h:]
+            np.multiply(both[h:], inner[t], out=new[t])
+            new[t] += gates[t, 2 * h:]
+            np.tanh(new[t], out=new[t])
+            state = np.subtract(old[t], new[t], out=states[t])
+            state *= both[:h]
+            state += new[t]
+        return states, (old, gates[:, :h], gates[:, h:2 * h], new, inner)
 
     def _learn(self, before: np.ndarray, numbers: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of one window by backpropagation through its steps, and the state after it."""
-        states, seen = self._steps(before, state)
+        states, (old, keep, reset, new, inner) = self._steps(before, state)
+        (steps, h, many), by_unit = states.shape, lambda x: x.transpose(1, 0, 2).reshape(x.shape[1], -1)
         gradient = {name: np.zeros_like(x) for name, x in self.weights.items()}
-        back = np.zeros_like(states)
-        back.transpose(1, 0, 2)[:, real] = self._output(states.transpose(1, 0, 2)[:, real], numbers[real], gradient)[1]
-        h, carried = self.hidden, np.zeros_like(state)
-        d_gates, d_inner = (np.empty((len(before), 3 * h, before.shape[1]), np.float32) for _ in range(2))
-        going = (before >= 0).astype(np.float32)[:, None]
-        for t in range(len(before) - 1, -1, -1):
-            old, keep, reset, new, inner = seen[t]
-            carried = carried + back[t]
-            d_old = carried * keep
-            d_new = (carried - d_old) * (1 - new * new)
-            d_gates[t, :h] = d_old * (old - new) * (1 - keep)
-            d_gates[t, h:2 * h] = d_new * inner * reset * (1 - reset)
-            d_gates[t, 2 * h:] = d_new
-            d_inner[t, :2 * h] = d_gates[t, :2 * h]
-            d_inner[t, 2 * h:] = d_new * reset
-            carried = (d_old + self.weights["state"] @ d_inner[t]) * going[t]
-            gradient["state"] += old @ d_inner[t].T
-        order = np.argsort(before, axis=None, kind="stable")
-        different, edges = np.unique(before.flat[order], return_index=True)
-        gradient["input"][different] = np.add.reduceat(d_gates.transpose(0, 2, 1).reshape(-1, 3 * h)[order], edges)
-        return {name: g / max(1, real.sum()) for name, g in gradient.items()}, states[-1]
+        back = self._output(by_unit(states), np.where(real, numbers, -1).ravel(), gradient)[1].reshape(h, steps, many)
+        # What one unit of a state's gradient means for each gate is known before going back step by step.
+        factors = np.empty((steps, 3, h, many), np.float32)
+        fresh = (1 - keep) * (1 - new * new)
+        factors[:, 0] = keep * (1 - keep) * (old - new)
+        np.multiply(fresh, reset, out=factors[:, 2])
+        factors[:, 1] = factors[:, 2] * (1 - reset) * inner
+        going, carried = (before >= 0).astype(np.float32)[:, None], np.zeros_like(state)
+        for t in range(steps - 1, -1, -1):
+            carried = carried + back[:, t]
+            fresh[t] *= carried
+            factors[t] *= carried
+            carried *= keep[t]
+            carried += self.weights["state"] @ factors[t].reshape(3 * h, many)
+            carried *= going[t]
+        d_gates = by_unit(factors.reshape(steps, 3 * h, many))
+        gradient["state"] = by_unit(old) @ d_gates.T
+        d_gates[2 * h:] = by_unit(fresh)
+        places = (before % len(self.weights["input"])).ravel().astype(np.uint16)
+        order = np.argsort(places, kind="stable")
+        different, edges = np.unique(places[order], return_index=True)
+        gradient["input"][different] = np.add.reduceat(d_gates.take(order, axis=1), edges, axis=1).T
+        return {name: g / max(1, int(real.sum())) for name, g in gradient.items()}, states[-1]
 
     def _laid_out(self, texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers and the numbers before them by step and lane, and where each number of all texts in a row lies."""
@@ -189,8 +209,8 @@ class Network:
             used = order[:np.searchsorted(-size, -t)]
             some = numbers[t:t + WINDOW, used]
             states, _ = self._steps(before[t:t + WINDOW, used], state[:, :len(used)])
-            step, lane = np.nonzero(some >= 0)
-            ready.append((states.transpose(1, 0, 2)[:, step, lane], some[step, lane], (t + step) * len(order) + used[lane]))
+            at = (t + np.arange(len(some)))[:, None] * len(order) + used
+            ready.append((states.transpose(1, 0, 2).reshape(self.hidden, -1), some.ravel(), at.ravel()))
             state = states[-1]
             # Near the end of long texts few lanes are left; their outputs are computed for many steps at once.
             if sum(len(r[1]) for r in ready) > OUTPUTS or t + WINDOW >= len(numbers):

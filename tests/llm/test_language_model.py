@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gradeledger.llm import language_model
 from gradeledger.llm.recurrent import Network
+from gradeledger.llm.shingles import words
 
 
 def test_scores_equal_plain_counts_and_learn_context(spark):
@@ -70,6 +72,25 @@ def test_network_gradient_and_probabilities():
         assert abs((up - down) / 2e-2 - gradient[name][at]) < 2e-3, name
 
 
+def test_words_of_many_texts_at_once():
+    texts = [" A\x0b\x0cb\u00a0C\x1cd\x85 \u00c9\n", "", " \t ", "one", "Two  three"]  # made-up spacing
+    found, edges = language_model._words(pa.array(["left out", *texts])[1:])
+    got = [w.encode() for w in found.to_pylist()]
+    assert [got[a:b] for a, b in zip(edges, edges[1:])] == [words(t) for t in texts]
+
+
+def test_steps_without_a_word_count_nothing():
+    pick, net = np.random.default_rng(6), Network(np.ones(14), 4, 2, hidden=5)
+    states, numbers = pick.standard_normal((5, 9)).astype(np.float32), np.array([3, -1, 13, 0, -2, 7, 7, 12, -1])
+    net.weights = {name: pick.standard_normal(w.shape).astype(np.float32) for name, w in net.weights.items()}
+    some, all_, part = numbers >= 0, *({name: np.zeros_like(w) for name, w in net.weights.items()} for _ in range(2))
+    logs, back = net._output(states, numbers, all_)
+    expected = net._output(states[:, some], numbers[some], part)
+    assert not logs[~some].any() and not back[:, ~some].any()
+    assert np.allclose(logs[some], expected[0]) and np.allclose(back[:, some], expected[1])
+    assert all(np.allclose(all_[name], part[name]) for name in part)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_documents(none, none).count() == 0
