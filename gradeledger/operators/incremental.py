@@ -57,14 +57,14 @@ def gate(watchlist: DataFrame, index: DataFrame, stored: DataFrame, ignore_accen
 
 
 def scanned_hits(index: DataFrame, queries: DataFrame, page_size: int) -> DataFrame:
-    """Hits on kept pages of ``queries`` with item keys, from a page index with bodies or items.
+    """Hits on kept pages of ``queries`` with item keys, from a page index with items or bodies.
 
     Columns: query_idx, page, pos, seq, url, fetched_at, item_id, key, plus the
-    columns of ``queries`` and, where the index has bodies, ``hit``.
+    columns of ``queries`` and, where the index has no items, ``hit``.
     """
     kept = P.kept_pages(index, queries)
     keep = ["query_idx", "page", "url", "fetched_at"] + [c for c in queries.columns if c != "query_idx"]
-    explode = P.explode_hits if "doc" in index.columns else P.explode_items
+    explode = P.explode_items if "items" in index.columns else P.explode_hits
     return P.with_item_key(explode(kept, keep, page_size))
 
 

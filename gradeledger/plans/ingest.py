@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeledger import PAGE_SIZE, schemas
+from gradeledger.functions import json
 from gradeledger.operators import hits as H
 from gradeledger.operators import incremental as I
 from gradeledger.operators import pages as P
@@ -100,24 +101,25 @@ def count_gate(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, page_s
     unseen sales.  ``ignore_accents`` lets stored keys match whatever their
     accents.
     """
-    gate = I.gate(watchlist, P.page_index(pages.where(F.col("page") == 0), page_size), stored, ignore_accents)
+    gate = I.gate(watchlist, P.first_totals(pages), stored, ignore_accents)
     return gate.withColumn("stale", F.lit(True)) if force else gate
 
 
 def candidate_hits(watchlist: DataFrame, pages: DataFrame, stored: DataFrame, daily: bool, folder: str,
                    page_size: int = PAGE_SIZE, force: bool = False, ignore_accents: bool = False,
-                   whole: bool = False) -> tuple[DataFrame, DataFrame]:
+                   bodies: bool = False) -> tuple[DataFrame, DataFrame]:
     """The gate over keyed queries and the candidate hits of the stale ones.
 
     Candidates are the hits on kept pages of stale queries; for the daily
     update only those before the query's first hit with a stored key.  The gate
     is judged first, so that only stale queries' bodies are read and shuffled;
     gate and page index are written to ``folder`` once and read from there.
-    Only ``whole`` candidates have all of their ``hit``, not just its item id.
+    Candidates have the item id of their hit; with ``bodies`` the page index
+    keeps the parsed pages, from which :func:`pages.with_hits` gets whole hits.
     """
     gate = write_parquet(count_gate(watchlist, pages, stored, page_size, force, ignore_accents), os.path.join(folder, "gate"), "overwrite")
     stale = gate.where("stale").select("query_idx", "query_key", "tier")
-    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=whole, items=not whole), os.path.join(folder, "page_index"), "overwrite")
+    index = write_parquet(P.page_index(P.of_queries(pages, stale), page_size, bodies=bodies, items=True), os.path.join(folder, "page_index"), "overwrite")
     cand = I.scanned_hits(index, stale, page_size)
     if daily:
         cand = I.take_until_known(cand, stored)
@@ -138,21 +140,25 @@ def stage(spark: SparkSession, watchlist: DataFrame, pages: DataFrame, sales: Sa
     if path_exists(spark, run.part(STAGED_MARKER)):
         return run
     stored = sales.read()
-    gate, cand = candidate_hits(watchlist, pages, stored, daily, run.run_dir, page_size, force, ignore_accents, whole=True)
+    gate, cand = candidate_hits(watchlist, pages, stored, daily, run.run_dir, page_size, force, ignore_accents, bodies=True)
     cand = write_parquet(cand, run.candidates, "overwrite")
 
-    winners = I.appended(cand, stored, ORDER)
+    # Whole hits are taken out of the pages only for what is appended or rejected, after item ids alone have decided.
+    winners = I.appended(cand, stored, ORDER).drop("copies")
+    hits = P.with_hits(winners.unionByName(cand.where("key is null")), spark.read.parquet(run.part("page_index")))
+    keyless = F.col("key").isNull()
+    hits = hits.withColumns({"reason": F.when(keyless, json.keyless_reason(H.field("itemId"))), "rejected": F.when(keyless, F.to_json("hit"))})
     # Staged before numbering: the range partitioner samples its input, and
     # sampling a staged table is cheaper than recomputing the winners.
-    rows = write_parquet(H.conform(winners.withColumnRenamed("url", "search_url")), run.part("winners"), "overwrite")
+    picked = write_parquet(H.conform(hits.withColumnRenamed("url", "search_url")), run.part("picked"), "overwrite")
+    rows = picked.where("key is not null").drop("reason", "rejected")
     rows = audit_columns(rows, sales.max_serial().scalar(), run_time, ORDER, stage_path=run.part("ranked"))
     staged_cols = [f.name for f in schemas.SALES.fields] + ["query_idx", "page", "pos", "seq"]
     appends = write_parquet(rows.select(*staged_cols), run.appends, "overwrite")
 
     write_parquet(per_query_outcomes(gate, cand, appends), run.outcomes, "overwrite")
 
-    # Only hits without a key can be rejects; a column store finds them without reading the others.
-    rejects = H.key_quarantine(cand.where("key is null")).select("query_idx", "page", "pos", "seq", "reason", F.to_json("hit").alias("hit"))
+    rejects = picked.where("key is null").select("query_idx", "page", "pos", "seq", "reason", F.col("rejected").alias("hit"))
     write_parquet(rejects, run.quarantine, "overwrite")
     spark.createDataFrame([(run_time,)], "run_time timestamp").write.mode("overwrite").parquet(run.part(STAGED_MARKER))
     return run

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from gradeledger import schemas
 from gradeledger.functions import cleaning, grades
 from gradeledger.operators import incremental, pages, population
-from gradeledger.plans import landing_jobs, population_jobs, sales_jobs, store_jobs, stream_jobs
+from gradeledger.plans import ingest, landing_jobs, population_jobs, sales_jobs, store_jobs, stream_jobs
 from gradeledger.sources import watchlist
+from gradeledger.sources.sales_table import SalesTable
 
 from conftest import scale_dir
 
@@ -123,3 +124,23 @@ def test_stream_reads_one_file_and_a_folder_alike(spark, tmp_path):
         table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     ids = lambda folder: sorted(r.itemId for r in stream_jobs.stream_ingest(spark, folder).collect())
     assert ids(str(tmp_path)) == ids(source) != []
+
+
+def test_whole_hits_are_read_only_for_appended_and_rejected_ones(spark, tmp_path):
+    found = [{"itemId": "A", "title": "stored"}, {"itemId": "b", "title": "new"}, "no hit", {"title": "no id"}, {"itemId": "B", "title": "again"}]
+    landed = spark.createDataFrame([page(1, 0, found)], schemas.SEARCH_PAGES)
+    watched = spark.createDataFrame([(1, "q1", "T1", None)], schemas.WATCHLIST)
+    sales = SalesTable(spark, str(tmp_path / "sales"))
+    sales.append(spark.createDataFrame([("a", 7)], "itemId string, serialNumber long").select(
+        *[F.col(f.name) if f.name in ("itemId", "serialNumber") else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SALES]))
+    run = ingest.ingest(spark, watched, landed, sales, str(tmp_path / "run"), DAY)
+    assert [(r.itemId, r.title, r.pos, r.serialNumber) for r in ingest.appended_rows(spark, run).collect()] == [("b", "new", 1, 8)]
+    assert [(r.pos, r.reason, json.loads(r.hit)) for r in spark.read.parquet(run.quarantine).collect()] == [(3, "absent", {"title": "no id"})]
+    assert "hit" not in spark.read.parquet(run.candidates).columns
+
+
+def test_an_earlier_landing_without_a_body_gives_way_to_a_usable_one(spark):
+    broken = (*page(1, 0, [])[:6], "[1]", None, DAY - dt.timedelta(days=1))
+    landed = spark.createDataFrame([broken, page(1, 0, hits(2)), (*page(2, 0, [])[:6], "{", None, DAY)], schemas.SEARCH_PAGES)
+    assert [(r.query_idx, r.n_hits) for r in pages.page_index(landed).collect()] == [(1, 2)]
+    assert [(r.query_idx, r.total_hits) for r in pages.first_totals(landed).collect()] == [(1, 500)]

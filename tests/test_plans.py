@@ -77,3 +77,9 @@ def test_bodies_of_current_queries_are_not_shuffled(spark):
     above, below = plan.split("BroadcastHashJoin", 1)
     assert "Exchange hashpartitioning(query_idx" in above and "LeftSemi" in below.splitlines()[0]
     assert index.select("query_idx").exceptAll(index.join(stale, "query_idx").select("query_idx")).isEmpty()
+
+
+@pytest.mark.parametrize("columns", [{}, {"bodies": True, "items": True}])
+def test_a_body_is_parsed_once(spark, columns):
+    index = pages.page_index(tables.search_pages(spark, scale_dir("sf0.001")), **columns)
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
