@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import copy
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeledger.llm.chunks import groups, slices
+from gradeledger.llm.chunks import slices
 from gradeledger.llm.recurrent import Network
-from gradeledger.llm.shingles import words
 from gradeledger.session import run_folder
 
 #: The end of a text, which is no word.
@@ -33,6 +31,8 @@ CLASSES, PER_CLASS = 40, 40
 ROUNDS, MEANS = 3, 8
 #: Bytes of texts that are scored side by side.
 SCORED_BYTES = 6_000_000
+#: Bytes of different words and their counts that a task holds while it counts.
+COUNTED_BYTES = 40_000_000
 #: Rare words are told apart by their last character, and by whether all are ASCII.
 KINDS = 12
 _LAST = {**{c: 0 for c in b"abcdefghijklmnopqrstuvwxyz"}, **{c: 1 for c in b"0123456789"}, ord("."): 2, ord(","): 3, ord("!"): 4}
@@ -51,29 +51,43 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found.filter(real), before[split.offsets.to_numpy()]
 
 
-def _kinds(found: pa.Array) -> pa.Array:
-    return pa.array([kind(w) for w in found.cast(pa.binary()).to_pylist()], pa.int32())
+_BYTES = [bytes([k]) for k in range(256)]
+_KIND_OF_LAST = np.array([kind(b) for b in _BYTES], np.int32)
+
+
+def _kinds(found: pa.Array) -> np.ndarray:
+    """The kind of each word."""
+    last = pc.index_in(pc.binary_slice(found.cast(pa.binary()), -1, None), pa.array(_BYTES, pa.binary()))
+    return _KIND_OF_LAST[last.to_numpy()] | ~pc.string_is_ascii(found).to_numpy(zero_copy_only=False)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their counts; counted before they leave the task, in parts of bounded size."""
-    counts: Counter[bytes] = Counter()
+    parts, size, ends = [], 0, 0
 
-    def out() -> pa.RecordBatch:
-        found = list(counts)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.binary()).cast(pa.string()), pa.array([kind(w) if w else -1 for w in found], pa.int32()),
-             pa.array(list(counts.values()), pa.int64())], ["word", "kind", "count"])
+    def merged() -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"word": sums["word"], "count": sums["count_sum"]})
+
+    def out(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part in counts.to_batches():
+            found, times = part.columns
+            yield pa.RecordBatch.from_arrays([found, pa.array(_kinds(found)), times], ["word", "kind", "count"])
 
     for batch in batches:
-        for texts in groups(batch.column(0)):
-            for text in texts:
-                counts.update(words(text))
-            counts[END] += len(texts)
-            if len(counts) > 500_000:
-                yield out()
-                counts.clear()
-    yield out()
+        for texts in slices(batch.column(0)):
+            found, times = _words(texts)[0].value_counts().flatten()
+            parts.append(pa.table({"word": found.cast(pa.string()), "count": times}))
+            size, ends = size + parts[-1].nbytes, ends + len(texts)
+            if size > COUNTED_BYTES:
+                parts = [merged()]
+                size = parts[0].nbytes
+                if size > COUNTED_BYTES // 2:
+                    yield from out(parts[0])
+                    parts, size = [], 0
+    if parts:
+        yield from out(merged())
+    yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([-1], pa.int32()), pa.array([ends], pa.int64())], ["word", "kind", "count"])
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,22 +174,25 @@ def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", te
     rest = np.array([0.0 if w in place else math.log10(known[w] + 1) - in_kind[kind(w)] for w in order])
     network, sent = Network(network_counts, PER_CLASS, KINDS), spark.sparkContext.broadcast(pa.array(order[1:], pa.binary()).cast(pa.string()))
 
-    def looked_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    def looked_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """Places in ``order`` (-1: a rare word) and network numbers of all tokens, where each text begins;
-        then the different rare words, and of each rare token its word among them and its text."""
+        then the different rare words and their kinds, and of each rare token its word among them and its text."""
         found, edges = _words(texts)
         places = pc.fill_null(pc.index_in(found, sent.value.cast(found.type)), -2).to_numpy() + 1
         coded = found.filter(pa.array(places < 0)).dictionary_encode()
         rare, codes = coded.dictionary, coded.indices.to_numpy()
-        values = number[places]
-        values[places < 0] = own + _kinds(rare).to_numpy()[codes]
+        values, kinds = number[places], _kinds(rare)
+        values[places < 0] = own + kinds[codes]
         of_text = np.repeat(np.arange(len(texts)), np.diff(edges))[places < 0]
         ends = edges[1:]  # each text's end mark, which has the place and the number 0
-        return np.insert(places, ends, 0), np.insert(values, ends, 0), edges[:-1] + np.arange(len(texts)), rare, codes, of_text
+        return np.insert(places, ends, 0), np.insert(values, ends, 0), edges[:-1] + np.arange(len(texts)), rare, kinds, codes, of_text
 
     def numbers(texts: pa.Array) -> list[np.ndarray]:
-        _, values, begins, *_ = looked_up(texts)
-        return np.split(values, begins[1:])
+        """Network numbers of each text's tokens; for these only the network's own words are looked up."""
+        found, edges = _words(texts)
+        values = pc.fill_null(pc.index_in(found, sent.value[:own - 1].cast(found.type)), -1).to_numpy() + 1
+        values[values == 0] = own + _kinds(found.filter(pa.array(values == 0)))
+        return np.split(np.insert(values, edges[1:], 0), edges[1:-1] + np.arange(1, len(texts)))
 
     _fit(network, texts, numbers)
     shared = spark.sparkContext.broadcast(network)
@@ -186,7 +203,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", te
             for part in slices(batch.column(1), SCORED_BYTES):
                 ids = batch.column(0).slice(at, len(part))
                 at += len(part)
-                places, values, begins, rare, codes, of_text = looked_up(part)
+                places, values, begins, rare, kinds, codes, of_text = looked_up(part)
                 known, add = places >= 0, lambda x: np.add.reduceat(x, begins)
                 logs = shared.value.score(np.split(values, begins[1:])) / math.log(10)
                 yield pa.RecordBatch.from_arrays(
@@ -198,7 +215,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", te
                     texts_, words_ = np.divmod(pairs, len(rare))
                     zero = pa.array(np.zeros(len(pairs)))
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(texts_)), rare.take(pa.array(words_)), _kinds(rare).take(pa.array(words_)), pa.array(times),
+                        [ids.take(pa.array(texts_)), rare.take(pa.array(words_)), pa.array(kinds[words_]), pa.array(times),
                          pa.array(np.zeros(len(pairs), np.int64)), zero, zero], _NAMES)
 
     schema = "doc_id bigint, word string, kind int, tokens bigint, n_known bigint, base_score double, score double"

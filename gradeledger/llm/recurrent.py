@@ -164,8 +164,8 @@ class Network:
         values = np.concatenate(texts)
         numbers = np.full((step.max() + 1, lane.max() + 1), -2)
         before = numbers.copy()
-        numbers.flat[place] = values
-        before.flat[place] = np.append(-1, values[:-1])
+        numbers.reshape(-1)[place] = values
+        before.reshape(-1)[place] = np.append(-1, values[:-1])
         before[begin, lane] = -1
         return numbers, np.where(before == -2, -1, before), place
 
@@ -181,7 +181,7 @@ class Network:
             stretches = [t[max(k - 1, 0):k + STRETCH] for t, k in begins]
             lengths = np.array([len(x) for x in stretches])
             numbers, before, place = self._laid_out(stretches, int(np.clip(lengths.sum() // (16 * WINDOW), 4, 256)))
-            numbers.flat[place[(np.cumsum(lengths) - lengths)[[k > 0 for _, k in begins]]]] = -2
+            numbers.reshape(-1)[place[(np.cumsum(lengths) - lengths)[[k > 0 for _, k in begins]]]] = -2
             state = np.zeros((self.hidden, numbers.shape[1]), np.float32)
             for t in range(0, len(numbers), WINDOW):
                 part = slice(t, t + WINDOW)
@@ -215,6 +215,6 @@ class Network:
             # Near the end of long texts few lanes are left; their outputs are computed for many steps at once.
             if sum(len(r[1]) for r in ready) > OUTPUTS or t + WINDOW >= len(numbers):
                 states, values, at = (np.concatenate(part, axis=-1) for part in zip(*ready))
-                found.flat[at], ready = self._output(states, values, None)[0], []
+                found.reshape(-1)[at], ready = self._output(states, values, None)[0], []
         lengths = np.array([len(t) for t in texts])
-        return np.add.reduceat(found.flat[place], np.cumsum(lengths) - lengths)
+        return np.add.reduceat(found.reshape(-1)[place], np.cumsum(lengths) - lengths)

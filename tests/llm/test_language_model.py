@@ -79,6 +79,20 @@ def test_words_of_many_texts_at_once():
     assert [got[a:b] for a, b in zip(edges, edges[1:])] == [words(t) for t in texts]
 
 
+def test_words_are_counted_by_column(monkeypatch):
+    """Equal to plain counts, also when a task's counts leave it in parts; no word is looked at by itself."""
+    texts = [f"The end{k}. a{k % 7}, \u00e9t\u00e9{k}! \u00e9 the x{k}\u00e9 {k}" for k in range(300)] + [None, "", "?"]  # made-up words
+    counts, kind = Counter(w for t in texts for w in [*words(t or ""), b""]), language_model.kind
+    monkeypatch.setattr(language_model, "kind", None)
+    monkeypatch.setattr(language_model, "COUNTED_BYTES", 9000)
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts[k:k + 50], pa.string())], ["text"]) for k in range(0, len(texts), 50)]
+    parts, got = list(language_model._counted(iter(batches))), Counter()
+    for word, of_kind, count in (row.values() for part in parts for row in part.to_pylist()):
+        assert of_kind == (kind(word.encode()) if word else -1)
+        got[word.encode()] += count
+    assert got == counts and len(parts) > 2
+
+
 def test_steps_without_a_word_count_nothing():
     pick, net = np.random.default_rng(6), Network(np.ones(14), 4, 2, hidden=5)
     states, numbers = pick.standard_normal((5, 9)).astype(np.float32), np.array([3, -1, 13, 0, -2, 7, 7, 12, -1])
